@@ -42,7 +42,7 @@ def ingest_company_register(register: DataFrame) -> DataFrame:
         F.col("CORPORATE_IDENTIFICATION_NUMBER").alias("cin"),
         F.col("COMPANY_NAME").alias("company_name"),
         F.col("COMPANY_STATUS").alias("status"),
-        F.try_to_date(F.col("DATE_OF_REGISTRATION"), "dd-MM-yyyy").alias("reg_date"),
+        F.try_to_date(F.col("DATE_OF_REGISTRATION"), "d-M-yyyy").alias("reg_date"),
         F.col("REGISTERED_STATE").alias("reg_state"),
         F.col("PAIDUP_CAPITAL").cast("double").alias("paidup_capital"),
     )
