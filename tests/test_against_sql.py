@@ -1,0 +1,33 @@
+"""Every query with a SQL restatement returns the same rows as that SQL run by DuckDB.
+
+Run on the sf0.01 tables and on the small tables with NULLs, repeated rows
+and repeated keys.
+"""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+from compare import diff, duckdb_over
+
+from tenderlens import queries
+from tenderlens.plans.checks_sql import QUERY_SQL
+
+NAMES = sorted(QUERY_SQL)
+
+
+@pytest.fixture(scope="module")
+def connections():
+    root = os.environ["TEST_DATA_DIR"]
+    return {folder: duckdb_over(os.path.join(root, folder)) for folder in ("sf0.01", "odd")}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", NAMES)
+def test_query_matches_sql(spark, connections, folder, name):
+    raw_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    spark_rows = getattr(queries, name)(spark, raw_dir).collect()
+    sql_rows = connections[folder].execute(QUERY_SQL[name]).fetchall()
+    problem = diff(spark_rows, sql_rows)
+    assert problem is None, problem
