@@ -1,7 +1,8 @@
 """Repeatable builds that publish the model's tables as Parquet folders.
 
 Each table is written whole with ``mode("overwrite")`` into its own folder and
-read back before the next step uses it.  The read-back cuts the lineage: later
+read back before the next step uses it; tables that do not depend on each other
+are written at the same time.  The read-back cuts the lineage: later
 steps start from durable files, so a lost executor costs a re-read rather than
 a recomputation of the JSON parsing and de-duplication, and a rerun after an
 interrupted build rewrites every table identically, as every job is
@@ -10,11 +11,14 @@ deterministic.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlens.operators import hierarchy, model, quality, registry, staging, summaries
-from tenderlens.plans.tables import PublishedTables
+from tenderlens.plans.tables import PublishedTables, Tables
 from tenderlens.rules import DEFAULT_RULES, Rules
 from tenderlens.sources import raw as raw_io
 
@@ -31,6 +35,7 @@ class Publisher:
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark = spark
         self.out_dir = out_dir.rstrip("/")
+        self.tables = PublishedTables(spark, self.out_dir)
 
     def path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
@@ -38,76 +43,142 @@ class Publisher:
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Replace table ``name`` with ``df`` and return the table as read back from its files."""
         df.write.mode("overwrite").parquet(self.path(name))
-        return self.read(name)
+        return self.tables.refresh(name)
+
+    def write_together(self, tables: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """Build and write tables that do not depend on each other at the same time.
+
+        Each value is a function returning the table's DataFrame.  Every table is
+        planned and written from its own thread as a separate Spark job, so the
+        cluster runs them side by side instead of idling between small jobs.
+        """
+        def build_and_write(name: str, make: Callable[[], DataFrame]) -> DataFrame:
+            return self.write(name, make())
+
+        if len(tables) == 1:
+            (name, make), = tables.items()
+            return {name: build_and_write(name, make)}
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            futures = {name: pool.submit(build_and_write, name, make) for name, make in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.tables.read(name)
 
     def counts(self, names, name_col: str = "table_name", value_col: str = "n_rows") -> DataFrame:
-        """One (table, row count) row per published table, counted from the written files."""
-        return quality.row_counts({n: self.read(n) for n in names}, name_col, value_col)
+        """One (table, row count) row per published table, in the given order, counted in one job."""
+        tagged = None
+        for name in names:
+            part = self.read(name).select(F.lit(name).alias(name_col))
+            tagged = part if tagged is None else tagged.unionByName(part)
+        found = tagged.groupBy(name_col).agg(F.count(F.lit(1)).alias(value_col))
+        order = self.spark.createDataFrame([(i, n) for i, n in enumerate(names)], f"_pos int, {name_col} string")
+        return (order.join(found, name_col, "left")
+                .select("_pos", name_col, F.coalesce(F.col(value_col), F.lit(0)).cast("bigint").alias(value_col))
+                .orderBy("_pos").drop("_pos"))
+
+
+def _core_tables(p: Publisher, spark: SparkSession, raw_dir: str, *, vendor_link: str, null_safe: bool,
+                 rules: Rules, extra_first: dict[str, Callable[[], DataFrame]] | None = None,
+                 extra_third=None) -> dict[str, DataFrame]:
+    """Publish the seven core tables in dependency waves; returns every table written."""
+
+    def raw(name: str) -> DataFrame:
+        return raw_io.read_raw(spark, raw_dir, name)
+
+    done = p.write_together({
+        "stg_award": lambda: staging.stage_awards(raw("award_listing"), raw("award_detail")),
+        "stg_tender": lambda: staging.stage_notices(raw("notice_listing"), raw("notice_detail")),
+        **(extra_first or {}),
+    })
+    done.update(p.write_together({
+        "dim_org": lambda: model.build_dim_org(done["stg_award"], done["stg_tender"]),
+        "dim_vendor": lambda: model.build_dim_vendor(done["stg_award"]),
+        "fact_tender": lambda: model.build_fact_tender(done["stg_tender"]),
+    }))
+    done.update(p.write_together({
+        "fact_award": lambda: model.build_fact_award(done["stg_award"], done["dim_vendor"],
+                                                     vendor_link=vendor_link, rules=rules),
+        **(extra_third(done) if extra_third else {}),
+    }))
+    done.update(p.write_together({
+        "flag_award": lambda: model.flag_awards(done["fact_award"], model.collapse_notices(done["fact_tender"]),
+                                                null_safe=null_safe, rules=rules),
+    }))
+    return done
 
 
 def core_build(spark: SparkSession, raw_dir: str, out_dir: str, *, vendor_link: str = "raw",
                null_safe: bool = False, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Staging, dimensions, facts and flags from the four scraped tables, published as tables."""
     p = Publisher(spark, out_dir)
+    _core_tables(p, spark, raw_dir, vendor_link=vendor_link, null_safe=null_safe, rules=rules)
+    return p.counts(CORE_TABLES)
 
-    def raw(name: str) -> DataFrame:
-        return raw_io.read_raw(spark, raw_dir, name)
 
-    stg_award = p.write("stg_award", staging.stage_awards(raw("award_listing"), raw("award_detail")))
-    stg_tender = p.write("stg_tender", staging.stage_notices(raw("notice_listing"), raw("notice_detail")))
-    p.write("dim_org", model.build_dim_org(stg_award, stg_tender))
-    dim_vendor = p.write("dim_vendor", model.build_dim_vendor(stg_award))
-    fact_tender = p.write("fact_tender", model.build_fact_tender(stg_tender))
-    fact_award = p.write("fact_award", model.build_fact_award(stg_award, dim_vendor, vendor_link=vendor_link,
-                                                              rules=rules))
-    p.write("flag_award", model.flag_awards(fact_award, model.collapse_notices(fact_tender),
-                                            null_safe=null_safe, rules=rules))
-    return p.counts(CORE_TABLES)
+def _summary_tables(t: Tables) -> dict[str, Callable[[], DataFrame]]:
+    def awards() -> DataFrame:
+        return t.fact_award.join(t.flag_award.select("internal_id", *model.FLAG_COLUMNS, "risk_score"),
+                                 "internal_id", "left")
+
+    return {
+        "sum_year": lambda: summaries.sum_year(t.fact_award),
+        "sum_month": lambda: summaries.sum_month(t.fact_award),
+        "sum_vendor": lambda: summaries.sum_vendor(awards(), t.dim_vendor),
+        "sum_org": lambda: summaries.sum_org(awards(), t.dim_org),
+        "sum_flag": lambda: summaries.sum_flag(t.flag_award),
+        "sum_risk": lambda: summaries.sum_risk(t.flag_award),
+        "sum_overview": lambda: summaries.sum_overview(t.fact_award, t.fact_tender, t.dim_vendor, t.dim_org,
+                                                       t.flag_award),
+        "sum_value_quality": lambda: summaries.sum_value_quality(t.fact_award),
+        "sum_value_anomaly": lambda: summaries.sum_value_anomaly(t.fact_award, t.dim_org),
+    }
+
+
+def _hierarchy_summaries(t: Tables, state_award: DataFrame,
+                         central_award: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    return {
+        "sum_state": lambda: summaries.sum_state(state_award, t.fact_award, t.flag_award),
+        "sum_state_unit": lambda: summaries.sum_state_unit(state_award, t.fact_award, t.flag_award),
+        "sum_central": lambda: summaries.sum_central(t.fact_award, t.dim_org, t.flag_award, central_award),
+        "sum_central_unit": lambda: summaries.sum_central_unit(t.fact_award, t.dim_org, t.flag_award,
+                                                               central_award),
+    }
 
 
 def summary_build(spark: SparkSession, published_dir: str) -> DataFrame:
     """The nine precomputed summaries, from the core build's published tables."""
     p = Publisher(spark, published_dir)
-    t = PublishedTables(spark, published_dir)
-    awards = t.fact_award.join(t.flag_award.select("internal_id", *model.FLAG_COLUMNS, "risk_score"),
-                               "internal_id", "left")
-    p.write("sum_year", summaries.sum_year(t.fact_award))
-    p.write("sum_month", summaries.sum_month(t.fact_award))
-    p.write("sum_vendor", summaries.sum_vendor(awards, t.dim_vendor))
-    p.write("sum_org", summaries.sum_org(awards, t.dim_org))
-    p.write("sum_flag", summaries.sum_flag(t.flag_award))
-    p.write("sum_risk", summaries.sum_risk(t.flag_award))
-    p.write("sum_overview", summaries.sum_overview(t.fact_award, t.fact_tender, t.dim_vendor, t.dim_org,
-                                                   t.flag_award))
-    p.write("sum_value_quality", summaries.sum_value_quality(t.fact_award))
-    p.write("sum_value_anomaly", summaries.sum_value_anomaly(t.fact_award, t.dim_org))
+    p.write_together(_summary_tables(p.tables))
     return p.counts(SUMMARY_TABLES)
 
 
 def state_hierarchy_build(spark: SparkSession, raw_dir: str, published_dir: str) -> DataFrame:
     """State map from the raw scrapes, and the state and unit summaries over the published facts."""
     p = Publisher(spark, published_dir)
-    t = PublishedTables(spark, published_dir)
+    t = p.tables
     state_award = p.write("state_award", hierarchy.map_state_units(raw_io.read_raw(spark, raw_dir, "award_listing"),
                                                                    raw_io.read_raw(spark, raw_dir, "award_detail")))
-    p.write("sum_state", summaries.sum_state(state_award, t.fact_award, t.flag_award))
-    p.write("sum_state_unit", summaries.sum_state_unit(state_award, t.fact_award, t.flag_award))
+    p.write_together({name: make for name, make in _hierarchy_summaries(t, state_award, None).items()
+                      if name.startswith("sum_state")})
     return p.counts(("state_award", "sum_state", "sum_state_unit"), "m", "v")
 
 
 def central_hierarchy_build(spark: SparkSession, raw_dir: str, published_dir: str) -> DataFrame:
     """Central sub-unit map from the raw listing, and the body and sub-unit summaries."""
     p = Publisher(spark, published_dir)
-    t = PublishedTables(spark, published_dir)
+    t = p.tables
     central = p.write("central_award", hierarchy.map_central_units(raw_io.read_raw(spark, raw_dir, "award_listing")))
-    p.write("sum_central", summaries.sum_central(t.fact_award, t.dim_org, t.flag_award, central))
-    p.write("sum_central_unit", summaries.sum_central_unit(t.fact_award, t.dim_org, t.flag_award, central))
+    p.write_together({name: make for name, make in _hierarchy_summaries(t, None, central).items()
+                      if name.startswith("sum_central")})
     return p.counts(("central_award", "sum_central", "sum_central_unit"), "m", "v")
 
 
+def _crosswalk(dim_vendor: DataFrame, spark: SparkSession, register: DataFrame | None) -> DataFrame:
+    src = register if register is not None else raw_io.empty_register(spark)
+    return registry.match_vendors_to_register(dim_vendor, raw_io.ingest_company_register(src))
+
+
 def register_crosswalk_build(spark: SparkSession, published_dir: str, register: DataFrame | None) -> DataFrame:
     """Vendor-to-register crosswalk and its match coverage; an empty crosswalk without a register.
 
@@ -115,32 +186,40 @@ def register_crosswalk_build(spark: SparkSession, published_dir: str, register:
     kept, so the e-mail column is never written.
     """
     p = Publisher(spark, published_dir)
-    t = PublishedTables(spark, published_dir)
-    src = register if register is not None else raw_io.empty_register(spark)
-    cin = p.write("vendor_cin", registry.match_vendors_to_register(t.dim_vendor,
-                                                                   raw_io.ingest_company_register(src)))
+    t = p.tables
+    cin = p.write("vendor_cin", _crosswalk(t.dim_vendor, spark, register))
     return quality.register_match_coverage(t.dim_vendor, cin)
 
 
+def _dq(t: Tables) -> DataFrame:
+    return quality.dq_report(t.fact_award, t.fact_tender, t.flag_award, t.dim_vendor, t.dim_org)
+
+
 def dq_build(spark: SparkSession, published_dir: str) -> DataFrame:
     """The data-quality report over the published tables."""
     p = Publisher(spark, published_dir)
-    t = PublishedTables(spark, published_dir)
-    return p.write("dq_report", quality.dq_report(t.fact_award, t.fact_tender, t.flag_award, t.dim_vendor,
-                                                  t.dim_org))
+    return p.write("dq_report", _dq(p.tables))
 
 
 def rebuild_all_tables(spark: SparkSession, raw_dir: str, out_dir: str, *, register: DataFrame | None = None,
                        vendor_link: str = "raw", null_safe: bool = False,
                        rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Every published table from the raw scrapes and an optional register, with row counts."""
-    core_build(spark, raw_dir, out_dir, vendor_link=vendor_link, null_safe=null_safe, rules=rules)
-    state_hierarchy_build(spark, raw_dir, out_dir)
-    central_hierarchy_build(spark, raw_dir, out_dir)
-    register_crosswalk_build(spark, out_dir, register)
-    summary_build(spark, out_dir)
-    dq_build(spark, out_dir)
-    return Publisher(spark, out_dir).counts(ALL_TABLES)
+    """Every published table from the raw scrapes and an optional register, with row counts.
+
+    Tables are written in dependency waves; the tables of one wave are written
+    together (see :meth:`Publisher.write_together`).
+    """
+    p = Publisher(spark, out_dir)
+    listing, detail = raw_io.read_raw(spark, raw_dir, "award_listing"), raw_io.read_raw(spark, raw_dir, "award_detail")
+    done = _core_tables(
+        p, spark, raw_dir, vendor_link=vendor_link, null_safe=null_safe, rules=rules,
+        extra_first={"state_award": lambda: hierarchy.map_state_units(listing, detail),
+                     "central_award": lambda: hierarchy.map_central_units(listing)},
+        extra_third=lambda d: {"vendor_cin": lambda: _crosswalk(d["dim_vendor"], spark, register)})
+    t = p.tables
+    p.write_together({**_summary_tables(t), **_hierarchy_summaries(t, done["state_award"], done["central_award"]),
+                      "dq_report": lambda: _dq(t)})
+    return p.counts(ALL_TABLES)
 
 
 def export_csv(df: DataFrame, path: str) -> DataFrame:

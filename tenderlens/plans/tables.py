@@ -200,14 +200,32 @@ class BuiltTables(Tables):
 
 
 class PublishedTables(Tables):
-    """Tables read from a folder written by a build, one Parquet folder per table."""
+    """Tables read from a folder written by a build, one Parquet folder per table.
+
+    Each table is listed and its schema read once; later accesses reuse the
+    same DataFrame.
+    """
 
     def __init__(self, spark: SparkSession, published_dir: str):
         self.spark = spark
         self.published_dir = published_dir.rstrip("/")
+        self._read: dict[str, DataFrame] = {}
+        self._lock = threading.Lock()
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.published_dir}/{name}")
+        with self._lock:
+            df = self._read.get(name)
+        if df is None:
+            df = self.spark.read.parquet(f"{self.published_dir}/{name}")
+            with self._lock:
+                self._read[name] = df
+        return df
+
+    def refresh(self, name: str) -> DataFrame:
+        """Forget a table's cached read (after it was rewritten) and read it again."""
+        with self._lock:
+            self._read.pop(name, None)
+        return self.read(name)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name in ("spark", "published_dir"):
