@@ -22,8 +22,9 @@ def map_state_units(listing: DataFrame, detail: DataFrame) -> DataFrame:
     """
     d = parse_award_detail(detail).select(
         "internal_id", F.col("j").getField("Organisation Name").alias("unit_raw"))
+    # Both sides grow with the data: a shuffle join, never a broadcast.
     rows = listing.where(F.col("portal_type") == "state").select("internal_id", "org_name").join(
-        d, "internal_id", "inner")
+        d.hint("merge"), "internal_id", "inner")
     key = F.lower(trim_spaces("org_name"))
     state = replace_whole_value(key, R.STATE_DISPLAY_ALIASES)
     state = F.when(key.isin(*R.STATE_DISPLAY_ALIASES.keys()), state).otherwise(F.col("org_name"))

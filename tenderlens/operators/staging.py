@@ -1,7 +1,7 @@
 """Staging: listing rows joined to their JSON detail and typed.
 
-Each JSON blob is parsed once, by ``from_json`` with a declared schema, on the
-detail side before the join; Catalyst prunes the parse to the keys a job reads.
+Each JSON blob is parsed once, by ``from_json`` with a declared schema, right
+after the listing-detail join; Catalyst prunes the parse to the keys a job reads.
 """
 
 from __future__ import annotations
@@ -45,6 +45,19 @@ def parse_notice_detail(detail: DataFrame) -> DataFrame:
     )
 
 
+def _join_detail(listing: DataFrame, detail: DataFrame, json_schema, extra=()) -> DataFrame:
+    """Listing rows left-joined to their raw detail, then the JSON parsed once per joined row.
+
+    Both sides grow with the data, so they are joined by a shuffle on
+    internal_id (never a broadcast, whose size estimate would come from the
+    compressed files).  Parsing and cleaning then run in every post-shuffle
+    task, however few files or row groups the inputs have.
+    """
+    d = detail.select("internal_id", "details_json", *extra, F.lit(True).alias("detail_present"))
+    joined = listing.join(d.hint("merge"), "internal_id", "left")
+    return joined.withColumn("j", F.from_json("details_json", json_schema)).drop("details_json")
+
+
 def portal_ref_no(json_ref: Column, listing_ref: Column) -> Column:
     """Reference number: the first non-NULL of the JSON and listing values, trimmed; empty gives NULL.
 
@@ -59,8 +72,8 @@ def stage_awards(listing: DataFrame, detail: DataFrame) -> DataFrame:
     Detail rows without a listing row are ignored.  Contract value and tender
     type stay raw text here; they are graded and normalised in the fact table.
     """
-    d = parse_award_detail(detail)
-    s = listing.join(d, "internal_id", "left")
+    s = _join_detail(listing, detail.withColumnRenamed("scraped_at", "detail_scraped_at"), S.AWARD_JSON,
+                     ("detail_scraped_at",))
     return s.select(
         F.col("internal_id"),
         F.col("tender_id"),
@@ -91,8 +104,7 @@ def stage_notices(listing: DataFrame, detail: DataFrame) -> DataFrame:
     Publication, bid-opening and bid-closing times fall back to the listing's
     text when the detail value is missing or does not parse.
     """
-    d = parse_notice_detail(detail)
-    s = listing.join(d, "internal_id", "left")
+    s = _join_detail(listing, detail, S.NOTICE_JSON)
     return s.select(
         F.col("internal_id"),
         F.col("tender_id"),

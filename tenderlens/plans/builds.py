@@ -27,6 +27,7 @@ SUMMARY_TABLES = ("sum_year", "sum_month", "sum_vendor", "sum_org", "sum_flag",
                   "sum_value_quality", "sum_value_anomaly")
 ALL_TABLES = (*CORE_TABLES, "state_award", "central_award", "vendor_cin", *SUMMARY_TABLES, "sum_state",
               "sum_state_unit", "sum_central", "sum_central_unit", "dq_report")
+DERIVED_TABLES = ALL_TABLES[len(CORE_TABLES):]
 
 
 class Publisher:
@@ -201,6 +202,26 @@ def dq_build(spark: SparkSession, published_dir: str) -> DataFrame:
     return p.write("dq_report", _dq(p.tables))
 
 
+def derived_build(spark: SparkSession, raw_dir: str, published_dir: str, *,
+                  register: DataFrame | None = None) -> DataFrame:
+    """Every table that builds on the published core tables, written together, with row counts.
+
+    The two hierarchy maps re-read the raw award scrapes; the crosswalk reads
+    the register when one is given.
+    """
+    p = Publisher(spark, published_dir)
+    t = p.tables
+    listing, detail = raw_io.read_raw(spark, raw_dir, "award_listing"), raw_io.read_raw(spark, raw_dir, "award_detail")
+    maps = p.write_together({
+        "state_award": lambda: hierarchy.map_state_units(listing, detail),
+        "central_award": lambda: hierarchy.map_central_units(listing),
+        "vendor_cin": lambda: _crosswalk(t.dim_vendor, spark, register),
+    })
+    p.write_together({**_summary_tables(t), **_hierarchy_summaries(t, maps["state_award"], maps["central_award"]),
+                      "dq_report": lambda: _dq(t)})
+    return p.counts(DERIVED_TABLES)
+
+
 def rebuild_all_tables(spark: SparkSession, raw_dir: str, out_dir: str, *, register: DataFrame | None = None,
                        vendor_link: str = "raw", null_safe: bool = False,
                        rules: Rules = DEFAULT_RULES) -> DataFrame:
