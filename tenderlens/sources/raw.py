@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +16,17 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one raw Parquet table with its declared schema.
+def read_raw(spark: SparkSession, base_dir: str | Mapping[str, DataFrame], name: str) -> DataFrame:
+    """Read one raw table with its declared schema.
 
-    Declaring the schema keeps a build stable when a scrape export drifts, and
-    lets Spark prune columns and push filters into the Parquet scan.
+    ``base_dir`` is a folder of ``<name>.parquet`` tables, or a mapping from
+    table name to an already opened DataFrame (for example the SQLite scrapes
+    of :func:`tenderlens.sources.sqlite.read_scrapes`).  Declaring the schema
+    keeps a build stable when a scrape export drifts, and lets Spark prune
+    columns and push filters into the Parquet scan.
     """
+    if isinstance(base_dir, Mapping):
+        return base_dir[name]
     schema = S.RAW_SCHEMAS[name]
     return spark.read.schema(schema).parquet(table_path(base_dir, name))
 

@@ -1,0 +1,174 @@
+"""Read tables of the scraper's SQLite files as Spark DataFrames.
+
+A Python data source splits a table into ``rowid`` ranges, one input
+partition each, and every executor opens the file read-only and streams its
+range as Arrow batches.  The file must sit on a path every executor can read.
+Only the range bounds (one ``min``/``max`` query) are computed on the driver.
+"""
+
+from __future__ import annotations
+
+import math
+import sqlite3
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import (
+    BooleanType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from tenderlens.sources import schemas as S
+
+# Tables of the scraper's two SQLite files, keyed by the raw table they hold.
+SCRAPE_TABLES = {
+    "award_listing": "aoc_tenders",
+    "award_detail": "aoc_details",
+    "notice_listing": "tenders",
+    "notice_detail": "tender_details",
+}
+
+FORMAT_NAME = "tenderlens_sqlite"
+
+
+def _quote(identifier: str) -> str:
+    return '"' + identifier.replace('"', '""') + '"'
+
+
+def _connect(path: str) -> sqlite3.Connection:
+    return sqlite3.connect(f"file:{path}?mode=ro", uri=True)
+
+
+class RowidRange(InputPartition):
+    """Rows whose rowid lies in [lo, hi]."""
+
+    def __init__(self, lo: int, hi: int):
+        self.lo = lo
+        self.hi = hi
+
+
+def _sqlite_type(decl: str):
+    d = (decl or "").upper()
+    if "INT" in d:
+        return LongType()
+    if any(k in d for k in ("REAL", "FLOA", "DOUB")):
+        return DoubleType()
+    return StringType()
+
+
+def _coerce(value, dtype):
+    """A SQLite value as the declared Spark type; SQLite columns may hold any type."""
+    if value is None:
+        return None
+    if isinstance(dtype, StringType):
+        return value if isinstance(value, str) else str(value)
+    if isinstance(dtype, (LongType, IntegerType)):
+        try:
+            return int(value)
+        except (TypeError, ValueError):
+            return None
+    if isinstance(dtype, DoubleType):
+        try:
+            return float(value)
+        except (TypeError, ValueError):
+            return None
+    if isinstance(dtype, BooleanType):
+        return bool(value)
+    return value
+
+
+class SqliteTableReader(DataSourceReader):
+    def __init__(self, options: dict, schema: StructType):
+        self.path = options["path"]
+        self.table = options["table"]
+        self.rows_per_partition = int(options.get("rowsPerPartition", "1000000"))
+        self.batch_rows = int(options.get("batchRows", "10000"))
+        self.schema = schema
+
+    def partitions(self):
+        with _connect(self.path) as con:
+            lo, hi = con.execute(f"SELECT min(rowid), max(rowid) FROM {_quote(self.table)}").fetchone()
+        if lo is None:
+            return [RowidRange(0, -1)]
+        n = max(1, math.ceil((hi - lo + 1) / self.rows_per_partition))
+        step = math.ceil((hi - lo + 1) / n)
+        return [RowidRange(lo + i * step, min(hi, lo + (i + 1) * step - 1)) for i in range(n)]
+
+    def read(self, partition: RowidRange) -> Iterator:
+        import pyarrow as pa
+
+        fields = self.schema.fields
+        arrow_types = {LongType: pa.int64(), IntegerType: pa.int32(), DoubleType: pa.float64(),
+                       StringType: pa.string(), BooleanType: pa.bool_()}
+        arrow_schema = pa.schema([pa.field(f.name, arrow_types[type(f.dataType)], True) for f in fields])
+        cols = ", ".join(_quote(f.name) for f in fields)
+        sql = f"SELECT {cols} FROM {_quote(self.table)} WHERE rowid BETWEEN ? AND ?"
+        con = _connect(self.path)
+        try:
+            cur = con.execute(sql, (partition.lo, partition.hi))
+            while True:
+                rows = cur.fetchmany(self.batch_rows)
+                if not rows:
+                    break
+                columns = [[_coerce(r[i], f.dataType) for r in rows] for i, f in enumerate(fields)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, type=arrow_schema.field(i).type) for i, c in enumerate(columns)],
+                    schema=arrow_schema)
+        finally:
+            con.close()
+
+
+class SqliteTable(DataSource):
+    """Spark data source for one table of a SQLite file: options ``path`` and ``table``.
+
+    ``rowsPerPartition`` sets the rowid span of one input partition.  Without a
+    declared schema the table's declared column types are mapped to long,
+    double or string.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return FORMAT_NAME
+
+    def schema(self) -> StructType:
+        with _connect(self.options["path"]) as con:
+            info = con.execute(f"PRAGMA table_info({_quote(self.options['table'])})").fetchall()
+        return StructType([StructField(row[1], _sqlite_type(row[2]), True) for row in info])
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        return SqliteTableReader(self.options, schema)
+
+
+def register(spark: SparkSession) -> None:
+    """Make the SQLite format available to ``spark.read.format``."""
+    spark.dataSource.register(SqliteTable)
+
+
+def read_sqlite_table(spark: SparkSession, path: str, table: str, schema: StructType | None = None,
+                      rows_per_partition: int = 1_000_000) -> DataFrame:
+    """One SQLite table as a DataFrame, split into rowid ranges."""
+    register(spark)
+    reader = (spark.read.format(FORMAT_NAME).option("path", path).option("table", table)
+              .option("rowsPerPartition", str(rows_per_partition)))
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load()
+
+
+def read_scrapes(spark: SparkSession, award_db: str, notice_db: str,
+                 rows_per_partition: int = 1_000_000) -> dict[str, DataFrame]:
+    """The four raw scrape tables from the award and notice SQLite files, with declared schemas.
+
+    The result can be passed wherever a raw folder is expected.
+    """
+    dbs = {"award_listing": award_db, "award_detail": award_db,
+           "notice_listing": notice_db, "notice_detail": notice_db}
+    return {name: read_sqlite_table(spark, dbs[name], SCRAPE_TABLES[name], S.RAW_SCHEMAS[name],
+                                    rows_per_partition)
+            for name in SCRAPE_TABLES}

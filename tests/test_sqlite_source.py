@@ -1,0 +1,51 @@
+"""Round trip: raw tables written to SQLite files read back through the SQLite data source."""
+
+from __future__ import annotations
+
+import os
+import sqlite3
+
+import pyarrow.parquet as pq
+
+from tenderlens.plans.tables import BuiltTables
+from tenderlens.sources import raw, sqlite
+
+
+def _to_sqlite(src_dir: str, db_path: str, tables: dict[str, str]) -> None:
+    con = sqlite3.connect(db_path)
+    for name, sql_table in tables.items():
+        df = pq.read_table(os.path.join(src_dir, f"{name}.parquet")).to_pandas()
+        df.to_sql(sql_table, con, index=False)
+    con.close()
+
+
+def test_scrapes_round_trip_through_sqlite(spark, scratch):
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    award_db, notice_db = os.path.join(scratch, "awards.db"), os.path.join(scratch, "notices.db")
+    _to_sqlite(src, award_db, {"award_listing": "aoc_tenders", "award_detail": "aoc_details"})
+    _to_sqlite(src, notice_db, {"notice_listing": "tenders", "notice_detail": "tender_details"})
+
+    tables = sqlite.read_scrapes(spark, award_db, notice_db, rows_per_partition=100)
+    assert tables["award_listing"].rdd.getNumPartitions() > 1
+    for name, df in tables.items():
+        expected = sorted(tuple(map(str, r)) for r in raw.read_raw(spark, src, name).collect())
+        assert sorted(tuple(map(str, r)) for r in df.collect()) == expected, name
+
+    # A build over the SQLite scrapes gives the same award facts as over the Parquet export.
+    from_sqlite = BuiltTables(spark, {**tables, **{n: raw.read_raw(spark, src, n) for n in
+                                                   ("company_register", "geo_alias", "geo_regions")}},
+                              persist=False)
+    from_parquet = BuiltTables(spark, src, persist=False)
+    assert sorted(map(str, from_sqlite.fact_award.collect())) == sorted(map(str, from_parquet.fact_award.collect()))
+
+
+def test_schema_from_declared_column_types(spark, scratch):
+    db = os.path.join(scratch, "typed.db")
+    con = sqlite3.connect(db)
+    con.execute("CREATE TABLE t (a INTEGER, b TEXT, c REAL)")
+    con.executemany("INSERT INTO t VALUES (?, ?, ?)", [(1, "x", 1.5), (2, None, None), ("3", 4, 2)])
+    con.commit()
+    con.close()
+    df = sqlite.read_sqlite_table(spark, db, "t")
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["bigint", "string", "double"]
+    assert sorted(tuple(r) for r in df.collect()) == [(1, "x", 1.5), (2, None, None), (3, "4", 2.0)]
