@@ -74,6 +74,15 @@ def stage_awards(listing: DataFrame, detail: DataFrame) -> DataFrame:
     """
     s = _join_detail(listing, detail.withColumnRenamed("scraped_at", "detail_scraped_at"), S.AWARD_JSON,
                      ("detail_scraped_at",))
+    return type_award_rows(s)
+
+
+def type_award_rows(s: DataFrame) -> DataFrame:
+    """Typed award staging columns from listing columns joined to parsed detail ``j``.
+
+    ``s`` carries the listing columns, the parsed JSON struct ``j``,
+    ``detail_scraped_at`` and ``detail_present`` (NULL without a detail row).
+    """
     return s.select(
         F.col("internal_id"),
         F.col("tender_id"),
@@ -105,6 +114,11 @@ def stage_notices(listing: DataFrame, detail: DataFrame) -> DataFrame:
     text when the detail value is missing or does not parse.
     """
     s = _join_detail(listing, detail, S.NOTICE_JSON)
+    return type_notice_rows(s)
+
+
+def type_notice_rows(s: DataFrame) -> DataFrame:
+    """Typed notice staging columns from listing columns joined to parsed detail ``j``."""
     return s.select(
         F.col("internal_id"),
         F.col("tender_id"),

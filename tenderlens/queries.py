@@ -464,3 +464,41 @@ def remap_org_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Buyer counts before and after re-keying the buyer dimension by the current rule."""
     t = tables_for(spark, sf_dir)
     return builds.remap_org_ids(t.dim_org, t.fact_award, t.fact_tender, t.flag_award)["report"]
+
+
+# ---------------------------------------------------------------------------
+# Streams.  Each runs the stream over the folder's tables until every row
+# available now is processed, then returns the stream's current table; a later
+# call resumes from the same checkpoint.
+
+
+def _run_stream(spark: SparkSession, sf_dir: str, job: str, names):
+    from tenderlens.streaming.scrapes import read_streams, start_scrape_stream
+
+    folder = f"{publish_dir(spark, sf_dir)}/streams/{job}"
+    query, tables = start_scrape_stream(spark, read_streams(spark, sf_dir, names), f"{folder}/tables",
+                                        f"{folder}/checkpoint", job=job, trigger={"availableNow": True})
+    query.awaitTermination()
+    return tables
+
+
+def stream_award_scrapes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """De-duplicated awards kept current from streams of award listing and detail scrapes."""
+    from tenderlens.streaming.scrapes import award_scrapes
+
+    return award_scrapes(_run_stream(spark, sf_dir, "awards", ("award_listing", "award_detail")))
+
+
+def stream_notice_staging(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Staged notices kept current from streams of notice listing and detail scrapes."""
+    from tenderlens.streaming.scrapes import notice_staging
+
+    return notice_staging(_run_stream(spark, sf_dir, "notices", ("notice_listing", "notice_detail")))
+
+
+def stream_award_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Award flags and risk scores kept current from streams of all four scrape tables."""
+    from tenderlens.streaming.scrapes import award_flags
+
+    return award_flags(_run_stream(spark, sf_dir, "flags", ("award_listing", "award_detail", "notice_listing",
+                                                            "notice_detail")))

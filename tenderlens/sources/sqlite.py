@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import math
 import sqlite3
+import sys
 from collections.abc import Iterator
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import (
@@ -26,6 +28,10 @@ from pyspark.sql.types import (
 
 from tenderlens.sources import schemas as S
 
+# Python workers run the reader classes of this module; pickle it by value so
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Tables of the scraper's two SQLite files, keyed by the raw table they hold.
 SCRAPE_TABLES = {
     "award_listing": "aoc_tenders",
