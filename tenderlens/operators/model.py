@@ -79,17 +79,27 @@ def build_dim_org(stg_award: DataFrame, stg_tender: DataFrame) -> DataFrame:
     de-duplication.  The type is the most frequent non-NULL one, ties going to
     the smallest.  The level follows the type when it names one, else the
     largest portal type of the group (so ``state`` beats ``central``).
+
+    Buyer names repeat across millions of rows, so rows are first counted per
+    distinct (name, type, portal) with a hash aggregate; the name rules and
+    the picks then run over those few distinct triples only.
     """
     names = (stg_award.select(F.col("org_name_raw").alias("name"),
                               F.lit(None).cast("string").alias("org_type"), "portal_type")
              .unionByName(stg_tender.select(F.col("org_name_raw").alias("name"),
                                             org_type("org_type_raw").alias("org_type"), "portal_type"))
              .where(F.col("name").isNotNull()))
-    grouped = (names.withColumn("name_norm", canonical_org_name("name"))
-               .groupBy("name_norm")
-               .agg(F.min(display_org_name("name")).alias("org_name_raw"),
-                    F.mode("org_type", True).alias("org_type"),
-                    F.max("portal_type").alias("max_portal")))
+    triples = (names.groupBy("name", "org_type", "portal_type").agg(F.count(F.lit(1)).alias("n"))
+               .withColumns({"name_norm": canonical_org_name("name"), "display": display_org_name("name")}))
+    per_name = triples.groupBy("name_norm").agg(F.min("display").alias("org_name_raw"),
+                                                F.max("portal_type").alias("max_portal"))
+    type_counts = (triples.where(F.col("org_type").isNotNull())
+                   .groupBy("name_norm", "org_type").agg(F.sum("n").alias("n")))
+    # Most frequent type, ties to the smallest: the minimum of (-count, type).
+    type_pick = (type_counts.groupBy("name_norm")
+                 .agg(F.min(F.struct(F.negative("n").alias("neg_n"), F.col("org_type"))).alias("p"))
+                 .select("name_norm", F.col("p.org_type").alias("org_type")))
+    grouped = per_name.join(type_pick, "name_norm", "left")
     level = (F.when(F.col("org_type").isin(*R.LEVEL_TYPES), F.lower("org_type"))
              .when(F.col("max_portal").isin("central", "state"), F.col("max_portal"))
              .otherwise(F.lit("other")))
@@ -102,9 +112,12 @@ def build_dim_vendor(stg_award: DataFrame) -> DataFrame:
 
     The name and the address are the smallest of the group and may come from
     different scraped rows; the address hash is of the lower-cased address,
-    with a missing address hashed as the empty string.
+    with a missing address hashed as the empty string.  Distinct (name,
+    address) pairs are taken first with a hash aggregate, so the name key is
+    computed once per pair rather than once per award.
     """
-    pairs = stg_award.select("winner_name_raw", "winner_addr_raw").where(F.col("winner_name_raw").isNotNull())
+    pairs = (stg_award.select("winner_name_raw", "winner_addr_raw").where(F.col("winner_name_raw").isNotNull())
+             .distinct())
     grouped = (pairs.withColumn("name_norm", vendor_name_key("winner_name_raw"))
                .where(F.col("name_norm") != "")
                .groupBy("name_norm")
