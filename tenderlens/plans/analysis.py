@@ -554,3 +554,46 @@ def browse_value_anomalies(t: Tables, tiers: Iterable[str] = R.ANOMALY_TIERS, on
             .select("internal_id", "value_quality", "portal_id", F.col("contract_value_raw").alias("raw_value"),
                     to_crore("contract_value_inr", 3).alias("parsed_value_cr"), "seq_signature", "org_name",
                     "winner", F.col("contract_at").alias("award_date"), "award_year"))
+
+
+# ---------------------------------------------------------------------------
+# Vendor linking.
+
+
+def vendor_spelling_variants(t: Tables) -> DataFrame:
+    """Winner-name spellings per vendor key, their awards, and whether the exact-spelling link reaches them.
+
+    Awards link to a vendor only under the dimension's kept spelling, so every
+    other spelling's awards stay out of vendor totals.  This lists each
+    spelling with its de-duplicated award count so the gap can be sized.
+    Spellings are counted first, then keyed, so the name rules run once per
+    distinct spelling.
+    """
+    from tenderlens.functions.text import vendor_name_key
+
+    spellings = (t.fact_award.where(F.col("winner_name_raw").isNotNull())
+                 .groupBy(F.col("winner_name_raw").alias("spelling")).agg(F.count(F.lit(1)).alias("awards"))
+                 .withColumn("name_norm", vendor_name_key("spelling"))
+                 .where(F.col("name_norm") != ""))
+    dim = t.dim_vendor.select("vendor_id", "name_norm", F.col("name_raw").alias("kept_name"))
+    return (spellings.join(dim, "name_norm", "inner")
+            .select("vendor_id", "name_norm", "spelling", "awards",
+                    (F.col("spelling") == F.col("kept_name")).alias("linked")))
+
+
+def unlinked_award_share(t: Tables) -> DataFrame:
+    """Per buyer: awards naming a winner, how many have no vendor id, and that share in percent."""
+    rows = t.fact_award.where(F.col("org_id").isNotNull() & F.col("winner_name_raw").isNotNull())
+    agg = rows.groupBy("org_id").agg(F.count(F.lit(1)).alias("named_awards"),
+                                     count_true(F.col("vendor_id").isNull()).alias("unlinked"))
+    return agg.select("org_id", "named_awards", "unlinked", pct1("unlinked", "named_awards").alias("unlinked_pct"))
+
+
+def flag_cooccurrence(t: Tables) -> DataFrame:
+    """Awards raising each pair of the six reportable red flags, one row per pair, in one scan."""
+    labels = list(R.RED_FLAGS)
+    pairs = [(a, b) for i, a in enumerate(labels) for b in labels[i + 1:]]
+    agg = t.flag_award.agg(*[count_true(F.col(R.RED_FLAGS[a]) & F.col(R.RED_FLAGS[b])).alias(f"p{i}")
+                             for i, (a, b) in enumerate(pairs)])
+    stack = ", ".join(f"'{a}', '{b}', p{i}" for i, (a, b) in enumerate(pairs))
+    return agg.selectExpr(f"stack({len(pairs)}, {stack}) as (flag_a, flag_b, n)")

@@ -17,7 +17,6 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tenderlens.operators import hierarchy, model, registry, staging, summaries
 from tenderlens.rules import DEFAULT_RULES, Rules
@@ -246,8 +245,3 @@ def tables_for(spark: SparkSession, raw_dir: str) -> BuiltTables:
             t = BuiltTables(spark, raw_dir)
             _CACHE[key] = t
         return t
-
-
-def lit_null(type_name: str):
-    """A typed NULL literal column."""
-    return F.lit(None).cast(type_name)

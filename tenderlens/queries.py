@@ -399,6 +399,18 @@ def central_top_awards(spark: SparkSession, sf_dir: str) -> DataFrame:
     return A.central_top_awards(tables_for(spark, sf_dir))
 
 
+def vendor_spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return A.vendor_spelling_variants(tables_for(spark, sf_dir))
+
+
+def unlinked_award_share(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return A.unlinked_award_share(tables_for(spark, sf_dir))
+
+
+def flag_cooccurrence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return A.flag_cooccurrence(tables_for(spark, sf_dir))
+
+
 # ---------------------------------------------------------------------------
 # Builds and maintenance.
 

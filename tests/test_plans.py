@@ -24,8 +24,8 @@ def small():
 
 QUERY_NAMES = [n for n in dir(queries) if not n.startswith("_") and callable(getattr(queries, n))
                and getattr(getattr(queries, n), "__module__", "") == queries.__name__
-               and not n.endswith("_build") and n not in ("rebuild_all_tables", "export_result_csv",
-                                                          "largest_junk_award_id", "check_artifacts")]
+               and not n.endswith("_build") and not n.startswith("stream_")
+               and n not in ("rebuild_all_tables", "export_result_csv", "largest_junk_award_id", "check_artifacts")]
 
 
 @pytest.mark.parametrize("name", QUERY_NAMES)
