@@ -145,90 +145,110 @@ def match_vendors_to_register(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sum_year(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Awards, disclosed value and single-bid awards per listing year."""
     return tables_for(spark, sf_dir).sum_year
 
 
 def sum_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Award counts per calendar year and month of the contract date."""
     return tables_for(spark, sf_dir).sum_month
 
 
 def sum_vendor(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per-vendor scorecard: awards, disclosed value, single bids and distinct buyers."""
     return tables_for(spark, sf_dir).sum_vendor
 
 
 def hhi_by_count(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Concentration (HHI) of each buyer's award counts across its known vendors."""
     from tenderlens.operators.summaries import hhi_by_count as hhi
 
     return hhi(tables_for(spark, sf_dir).fact_award)
 
 
 def hhi_by_value(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Concentration (HHI) of each buyer's disclosed value across its known vendors."""
     from tenderlens.operators.summaries import hhi_by_value as hhi
 
     return hhi(tables_for(spark, sf_dir).fact_award)
 
 
 def sum_org(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Buyer scorecard with disclosure, single-bid share, vendor count and both concentration indices."""
     return tables_for(spark, sf_dir).sum_org
 
 
 def sum_flag(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Awards raising each of the six reportable red flags."""
     return tables_for(spark, sf_dir).sum_flag
 
 
 def sum_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Histogram of award risk scores, NULL scores in their own row."""
     return tables_for(spark, sf_dir).sum_risk
 
 
 def sum_overview(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row of headline figures over the whole model."""
     return tables_for(spark, sf_dir).sum_overview
 
 
 def sum_value_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Awards and unfiltered parsed value per contract-value quality tier."""
     return tables_for(spark, sf_dir).sum_value_quality
 
 
 def sum_value_anomaly(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every award whose contract value falls in an anomaly tier, for review."""
     return tables_for(spark, sf_dir).sum_value_anomaly
 
 
 def sum_state(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per-state scorecard of de-duplicated state-portal awards."""
     return tables_for(spark, sf_dir).sum_state
 
 
 def sum_state_unit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per state and buying unit: awards, disclosed value, single-bid share and vendors."""
     return tables_for(spark, sf_dir).sum_state_unit
 
 
 def sum_central(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per-buyer scorecard over central-portal awards with sub-unit and vendor counts."""
     return tables_for(spark, sf_dir).sum_central
 
 
 def sum_central_unit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per central buyer and sub-unit: awards, disclosed value, single-bid share and vendors."""
     return tables_for(spark, sf_dir).sum_central_unit
 
 
 def data_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Nineteen coverage and parse-failure counts over facts, flags and dimensions."""
     t = tables_for(spark, sf_dir)
     return quality.dq_report(t.fact_award, t.fact_tender, t.flag_award, t.dim_vendor, t.dim_org)
 
 
 def notice_linkage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many de-duplicated awards link to a tender notice by tender id."""
     t = tables_for(spark, sf_dir)
     return quality.notice_linkage(t.fact_award, t.fact_tender)
 
 
 def flag_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Row, flag and risk-band counts of the flag table, as a build check."""
     return quality.flag_audit(tables_for(spark, sf_dir).flag_award)
 
 
 def hierarchy_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Row counts of both hierarchy maps and their four summaries."""
     t = tables_for(spark, sf_dir)
     return quality.hierarchy_audit(t.state_award, t.sum_state, t.sum_state_unit, t.central_award, t.sum_central,
                                    t.sum_central_unit)
 
 
 def register_match_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Vendors in total, matched to the register, matched unambiguously and matched to dead companies."""
     t = tables_for(spark, sf_dir)
     return quality.register_match_coverage(t.dim_vendor, t.vendor_cin)
 
@@ -250,10 +270,12 @@ def check_artifacts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def value_quality_headline(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Awards excluded as junk, flagged for review and suspect placeholders."""
     return A.value_quality_headline(tables_for(spark, sf_dir))
 
 
 def browse_value_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Anomalous contract values of all four anomaly tiers, largest first."""
     return A.browse_value_anomalies(tables_for(spark, sf_dir))
 
 
@@ -262,22 +284,27 @@ def browse_value_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def yearly_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Awards, single-bid share and disclosed value per listing year, 2010 to 2026."""
     return A.yearly_trend(tables_for(spark, sf_dir))
 
 
 def monthly_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Awards per calendar month over all years, labelled year-end or not."""
     return A.monthly_profile(tables_for(spark, sf_dir))
 
 
 def year_end_clustering(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much awarding clusters in March and in January to March, over all years."""
     return A.year_end_clustering(tables_for(spark, sf_dir))
 
 
 def red_flag_explorer(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Highest-risk single-bid awards of 2020 to 2026, the first 500."""
     return A.red_flag_explorer(tables_for(spark, sf_dir))
 
 
 def vendor_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Vendors with at least 50 awards ranked by single-bid share, the first 300."""
     return A.vendor_leaderboard(tables_for(spark, sf_dir))
 
 
@@ -287,38 +314,47 @@ def find_vendors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def vendor_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Headline figures and address of every vendor with a linked award."""
     return A.vendor_profile(tables_for(spark, sf_dir))
 
 
 def vendor_identity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Register identity of matched vendors, shown only for unambiguous matches."""
     return A.vendor_identity(tables_for(spark, sf_dir))
 
 
 def incorporation_timing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Awards dated before a matched company's incorporation or in its first year."""
     return A.incorporation_timing(tables_for(spark, sf_dir))
 
 
 def vendor_timeline(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Awards per listing year of every vendor, 2010 to 2026."""
     return A.vendor_timeline(tables_for(spark, sf_dir))
 
 
 def vendor_buyers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vendor's buyers by awards, the first 50 per vendor, with total value."""
     return A.vendor_buyers(tables_for(spark, sf_dir))
 
 
 def vendor_top_awards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vendor's 500 largest awards by contract value."""
     return A.vendor_top_awards(tables_for(spark, sf_dir))
 
 
 def shared_address_vendors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each vendor, up to 50 other vendors at the same address."""
     return A.shared_address_vendors(tables_for(spark, sf_dir))
 
 
 def org_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Buyers with at least 200 awards ranked by single-bid share, with a concentration band."""
     return A.org_scorecard(tables_for(spark, sf_dir))
 
 
 def concentration_vs_competition(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Buyers with a concentration index and at least 200 awards, largest first."""
     return A.concentration_vs_competition(tables_for(spark, sf_dir))
 
 
@@ -328,22 +364,27 @@ def find_orgs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def org_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Headline figures and concentration bands of every buyer."""
     return A.org_profile(tables_for(spark, sf_dir))
 
 
 def org_timeline(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Awards per listing year of every buyer, 2010 to 2026."""
     return A.org_timeline(tables_for(spark, sf_dir))
 
 
 def org_flag_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Single-bid, zero-bid, short-window and amended-notice awards per buyer."""
     return A.org_flag_counts(tables_for(spark, sf_dir))
 
 
 def org_top_vendors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each buyer's 50 largest vendors by awards, with their share of its vendor-known awards."""
     return A.org_top_vendors(tables_for(spark, sf_dir))
 
 
 def org_flagged_awards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each buyer's 300 highest-risk awards with a positive score."""
     return A.org_flagged_awards(tables_for(spark, sf_dir))
 
 
@@ -358,56 +399,69 @@ def search_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def state_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All states ranked by single-bid share."""
     return A.state_ranking(tables_for(spark, sf_dir))
 
 
 def region_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """State scorecards rolled up to map regions, keeping regions without awards."""
     return A.region_rollup(tables_for(spark, sf_dir), raw_io.read_raw(spark, sf_dir, "geo_alias"),
                            raw_io.read_raw(spark, sf_dir, "geo_regions"))
 
 
 def unmapped_regions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """State names with awards that match no map region after aliasing."""
     return A.unmapped_regions(tables_for(spark, sf_dir), raw_io.read_raw(spark, sf_dir, "geo_alias"),
                               raw_io.read_raw(spark, sf_dir, "geo_regions"))
 
 
 def state_units(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each state's buying units by awards, the first 500 per state."""
     return A.state_units(tables_for(spark, sf_dir))
 
 
 def state_top_awards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each state's 300 largest de-duplicated awards."""
     return A.state_top_awards(tables_for(spark, sf_dir))
 
 
 def central_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Central bodies of every type ranked by single-bid share, the first 400."""
     return A.central_ranking(tables_for(spark, sf_dir))
 
 
 def single_bid_by_org_type(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Award-weighted single-bid share of central-portal awards per buyer type."""
     return A.single_bid_by_org_type(tables_for(spark, sf_dir))
 
 
 def central_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Headline figures per central body, value withheld unless most awards disclose one."""
     return A.central_profile(tables_for(spark, sf_dir))
 
 
 def central_units(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each central body's sub-units by awards, the first 500 per body."""
     return A.central_units(tables_for(spark, sf_dir))
 
 
 def central_top_awards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each central body's 300 largest awards, whatever their portal."""
     return A.central_top_awards(tables_for(spark, sf_dir))
 
 
 def vendor_spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Winner spellings per vendor key with their awards and whether the exact-spelling link reaches them."""
     return A.vendor_spelling_variants(tables_for(spark, sf_dir))
 
 
 def unlinked_award_share(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per buyer: awards naming a winner and how many carry no vendor id."""
     return A.unlinked_award_share(tables_for(spark, sf_dir))
 
 
 def flag_cooccurrence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Awards raising each pair of the six reportable red flags."""
     return A.flag_cooccurrence(tables_for(spark, sf_dir))
 
 
@@ -428,6 +482,7 @@ def _published_core(spark: SparkSession, sf_dir: str) -> str:
 
 
 def core_build(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish staging, dimensions, facts and flags from the raw scrapes; row counts per table."""
     out = publish_dir(spark, sf_dir)
     result = builds.core_build(spark, sf_dir, out)
     _BUILT_CORE.add((id(spark), out))
@@ -435,23 +490,28 @@ def core_build(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def summary_build(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish the nine summary tables over the published core tables; row counts per table."""
     return builds.summary_build(spark, _published_core(spark, sf_dir))
 
 
 def state_hierarchy_build(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish the state map and its two summaries; row counts."""
     return builds.state_hierarchy_build(spark, sf_dir, _published_core(spark, sf_dir))
 
 
 def central_hierarchy_build(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish the central sub-unit map and its two summaries; row counts."""
     return builds.central_hierarchy_build(spark, sf_dir, _published_core(spark, sf_dir))
 
 
 def register_crosswalk_build(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish the vendor-to-register crosswalk; match coverage counts."""
     return builds.register_crosswalk_build(spark, _published_core(spark, sf_dir),
                                            raw_io.read_raw(spark, sf_dir, "company_register"))
 
 
 def rebuild_all_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish every table from the raw scrapes and the register; row counts per table."""
     out = publish_dir(spark, sf_dir)
     result = builds.rebuild_all_tables(spark, sf_dir, out,
                                        register=raw_io.read_raw(spark, sf_dir, "company_register"))
