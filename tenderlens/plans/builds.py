@@ -28,6 +28,9 @@ SUMMARY_TABLES = ("sum_year", "sum_month", "sum_vendor", "sum_org", "sum_flag",
 ALL_TABLES = (*CORE_TABLES, "state_award", "central_award", "vendor_cin", *SUMMARY_TABLES, "sum_state",
               "sum_state_unit", "sum_central", "sum_central_unit", "dq_report")
 DERIVED_TABLES = ALL_TABLES[len(CORE_TABLES):]
+# Award facts with their flag columns, published beside the core tables so that
+# readers needing both never re-join the two largest tables.
+SERVING_AWARDS = "award_flags"
 
 
 class Publisher:
@@ -103,8 +106,11 @@ def _core_tables(p: Publisher, spark: SparkSession, raw_dir: str, *, vendor_link
         **(extra_third(done) if extra_third else {}),
     }))
     done.update(p.write_together({
-        "flag_award": lambda: model.flag_awards(done["fact_award"], model.collapse_notices(done["fact_tender"]),
-                                                null_safe=null_safe, rules=rules),
+        SERVING_AWARDS: lambda: model.attach_flags(done["fact_award"], model.collapse_notices(done["fact_tender"]),
+                                                   null_safe=null_safe, rules=rules),
+    }))
+    done.update(p.write_together({
+        "flag_award": lambda: done[SERVING_AWARDS].select(*model.FLAG_AWARD_COLUMNS),
     }))
     return done
 
@@ -118,15 +124,11 @@ def core_build(spark: SparkSession, raw_dir: str, out_dir: str, *, vendor_link:
 
 
 def _summary_tables(t: Tables) -> dict[str, Callable[[], DataFrame]]:
-    def awards() -> DataFrame:
-        return t.fact_award.join(t.flag_award.select("internal_id", *model.FLAG_COLUMNS, "risk_score"),
-                                 "internal_id", "left")
-
     return {
         "sum_year": lambda: summaries.sum_year(t.fact_award),
         "sum_month": lambda: summaries.sum_month(t.fact_award),
-        "sum_vendor": lambda: summaries.sum_vendor(awards(), t.dim_vendor),
-        "sum_org": lambda: summaries.sum_org(awards(), t.dim_org),
+        "sum_vendor": lambda: summaries.sum_vendor(t.awards, t.dim_vendor),
+        "sum_org": lambda: summaries.sum_org(t.awards, t.dim_org),
         "sum_flag": lambda: summaries.sum_flag(t.flag_award),
         "sum_risk": lambda: summaries.sum_risk(t.flag_award),
         "sum_overview": lambda: summaries.sum_overview(t.fact_award, t.fact_tender, t.dim_vendor, t.dim_org,
@@ -139,11 +141,10 @@ def _summary_tables(t: Tables) -> dict[str, Callable[[], DataFrame]]:
 def _hierarchy_summaries(t: Tables, state_award: DataFrame,
                          central_award: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     return {
-        "sum_state": lambda: summaries.sum_state(state_award, t.fact_award, t.flag_award),
-        "sum_state_unit": lambda: summaries.sum_state_unit(state_award, t.fact_award, t.flag_award),
-        "sum_central": lambda: summaries.sum_central(t.fact_award, t.dim_org, t.flag_award, central_award),
-        "sum_central_unit": lambda: summaries.sum_central_unit(t.fact_award, t.dim_org, t.flag_award,
-                                                               central_award),
+        "sum_state": lambda: summaries.sum_state(state_award, t.awards),
+        "sum_state_unit": lambda: summaries.sum_state_unit(state_award, t.awards),
+        "sum_central": lambda: summaries.sum_central(t.awards, t.dim_org, None, central_award),
+        "sum_central_unit": lambda: summaries.sum_central_unit(t.awards, t.dim_org, None, central_award),
     }
 
 

@@ -16,6 +16,7 @@ import threading
 from functools import cached_property
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderlens.operators import hierarchy, model, registry, staging, summaries
@@ -220,6 +221,15 @@ class PublishedTables(Tables):
                 self._read[name] = df
         return df
 
+    @cached_property
+    def awards(self) -> DataFrame:
+        """Award facts with flags: the published serving table when a build wrote it, else a join."""
+        try:
+            return self.read("award_flags")
+        except AnalysisException:
+            flags = self.flag_award.select("internal_id", *model.FLAG_COLUMNS, "risk_score")
+            return self.fact_award.join(flags, "internal_id", "left")
+
     def refresh(self, name: str) -> DataFrame:
         """Forget a table's cached read (after it was rewritten) and read it again."""
         with self._lock:
