@@ -1,10 +1,10 @@
 """The model's tables, built lazily from raw scrapes or read from a published folder.
 
 ``BuiltTables`` derives every table from the raw folder on first use and keeps
-the shared ones persisted (memory, spilling to disk) for the session, so the
-dozens of analyst queries over one folder read the JSON and run the
-de-duplication once.  Persisted blocks keep their lineage: a lost executor's
-blocks are recomputed from the raw files.
+the shared ones for the session, so the dozens of analyst queries over one
+folder read the JSON and run the de-duplication once.  When the session names a
+checkpoint folder the kept tables are checkpointed there (lineage cut, so a
+lost executor costs a re-read); otherwise they are persisted with their lineage.
 
 ``PublishedTables`` reads the tables that :func:`tenderlens.plans.builds.rebuild_all_tables`
 wrote; on a cluster this is the normal way to serve analyst queries.
@@ -110,25 +110,40 @@ class Tables:
 
 
 class BuiltTables(Tables):
-    """Tables derived from one raw folder, built on first use and persisted for the session."""
+    """Tables derived from one raw folder, built on first use and kept for the session.
+
+    ``materialize`` says how a shared table is kept: ``"checkpoint"`` writes
+    it to the session's checkpoint folder (``spark.checkpoint.dir``) and cuts
+    its lineage, so a lost executor costs a re-read, not a recomputation;
+    ``"persist"`` caches it (memory, spilling to disk) with its lineage;
+    ``"none"`` keeps nothing.  The default, ``"auto"``, checkpoints when the
+    session names a checkpoint folder and persists otherwise.
+    """
 
     def __init__(self, spark: SparkSession, raw_dir: str, *, vendor_link: str = "raw",
                  null_safe: bool = False, rules: Rules = DEFAULT_RULES, with_register: bool = True,
-                 persist: bool = True):
+                 persist: bool = True, materialize: str = "auto"):
         self.spark = spark
         self.raw_dir = raw_dir
         self.vendor_link = vendor_link
         self.null_safe = null_safe
         self.rules = rules
         self.with_register = with_register
-        self.persist = persist
+        if not persist:
+            materialize = "none"
+        if materialize == "auto":
+            materialize = "checkpoint" if spark.sparkContext.getCheckpointDir() else "persist"
+        if materialize not in ("checkpoint", "persist", "none"):
+            raise ValueError(f"materialize must be auto, checkpoint, persist or none, not {materialize!r}")
+        self.materialize = materialize
         self._kept: list[DataFrame] = []
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        if not self.persist:
-            return df
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._kept.append(df)
+        if self.materialize == "checkpoint":
+            return df.checkpoint(eager=True)
+        if self.materialize == "persist":
+            df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            self._kept.append(df)
         return df
 
     def release(self) -> None:

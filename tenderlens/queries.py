@@ -544,10 +544,15 @@ def remap_org_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 # call resumes from the same checkpoint.
 
 
+# Layout of the stream folders; a new layout starts new checkpoints instead of
+# resuming ones whose state or logs have another shape.
+STREAM_LAYOUT = 2
+
+
 def _run_stream(spark: SparkSession, sf_dir: str, job: str, names):
     from tenderlens.streaming.scrapes import read_streams, start_scrape_stream
 
-    folder = f"{publish_dir(spark, sf_dir)}/streams/{job}"
+    folder = f"{publish_dir(spark, sf_dir)}/streams-v{STREAM_LAYOUT}/{job}"
     query, tables = start_scrape_stream(spark, read_streams(spark, sf_dir, names), f"{folder}/tables",
                                         f"{folder}/checkpoint", job=job, trigger={"availableNow": True})
     query.awaitTermination()

@@ -55,6 +55,7 @@ def publish_dir(spark: SparkSession, raw_dir: str) -> str:
     """A stable folder under the shared work folder for the tables built from ``raw_dir``."""
     import hashlib
 
-    tag = hashlib.md5(os.path.abspath(raw_dir).encode("utf-8")).hexdigest()[:16]
+    where = raw_dir if "://" in raw_dir else os.path.abspath(raw_dir)
+    tag = hashlib.md5(where.rstrip("/").encode("utf-8")).hexdigest()[:16]
     base = shared_work_dir(spark)
     return f"{base.rstrip('/')}/published-{tag}"
