@@ -77,9 +77,10 @@ class Publisher:
             tagged = part if tagged is None else tagged.unionByName(part)
         found = tagged.groupBy(name_col).agg(F.count(F.lit(1)).alias(value_col))
         order = self.spark.createDataFrame([(i, n) for i, n in enumerate(names)], f"_pos int, {name_col} string")
-        return (order.join(found, name_col, "left")
+        # One row per table: sorted in a single partition, without a sampled global sort.
+        return (order.join(F.broadcast(found), name_col, "left")
                 .select("_pos", name_col, F.coalesce(F.col(value_col), F.lit(0)).cast("bigint").alias(value_col))
-                .orderBy("_pos").drop("_pos"))
+                .coalesce(1).sortWithinPartitions("_pos").drop("_pos"))
 
 
 def _core_tables(p: Publisher, spark: SparkSession, raw_dir: str, *, vendor_link: str, null_safe: bool,
