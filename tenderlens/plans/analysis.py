@@ -28,6 +28,15 @@ from tenderlens.plans.tables import Tables
 from tenderlens.rules import DEFAULT_RULES
 
 
+def sorted_small(df: DataFrame, *order) -> DataFrame:
+    """Sort a result whose size is bounded by construction (years, months, types, states) in one partition.
+
+    This skips the sampling job of a distributed sort; results that grow with
+    the data use ``orderBy``.
+    """
+    return df.coalesce(1).sortWithinPartitions(*order)
+
+
 def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
     """First ``k`` rows of each group in the given order."""
     w = Window.partitionBy(*group).orderBy(*order)
@@ -56,7 +65,7 @@ def yearly_trend(t: Tables, lo: int = 2010, hi: int = 2026) -> DataFrame:
             .select("award_year", "n_awards", "n_single_bid",
                     pct1("n_single_bid", "n_awards").alias("single_bid_pct"),
                     to_crore("total_value", 2).alias("value_cr"))
-            .orderBy("award_year"))
+            .transform(lambda df: sorted_small(df, "award_year")))
 
 
 def _months(t: Tables, year: int | None) -> DataFrame:
@@ -70,7 +79,7 @@ def monthly_profile(t: Tables, year: int | None = None) -> DataFrame:
             .select("award_month", "n_awards", F.element_at(months, F.col("award_month")).alias("month"),
                     F.when(F.col("award_month") <= 3, F.lit("Jan to Mar (year-end)"))
                     .otherwise(F.lit("Apr to Dec")).alias("period"))
-            .orderBy("award_month"))
+            .transform(lambda df: sorted_small(df, "award_month")))
 
 
 def year_end_clustering(t: Tables, year: int | None = None) -> DataFrame:
@@ -392,9 +401,9 @@ def state_ranking(t: Tables, by: str = "single_bid_pct", k: int | None = None, s
     """States ranked by single-bid share, awards, disclosed value or vendors; all, top ``k`` or one."""
     if by not in STATE_RANKINGS:
         raise ValueError(f"by must be one of {STATE_RANKINGS}")
-    s = _only(t.sum_state, "state", state).orderBy(F.col(by).desc_nulls_last(), F.col("state").asc())
-    if k is not None:
-        s = s.limit(k)
+    s = _only(t.sum_state, "state", state)
+    order = (F.col(by).desc_nulls_last(), F.col("state").asc())
+    s = s.orderBy(*order).limit(k) if k is not None else sorted_small(s, *order)
     return s.select("state", "awards", "value_disclosed_pct", "total_value",
                     to_crore("total_value", 2).alias("total_value_cr"), "single_bid_pct", "n_units", "n_vendors")
 
@@ -484,7 +493,7 @@ def single_bid_by_org_type(t: Tables) -> DataFrame:
         F.sum(F.col("awards").cast("decimal(38,0)") * pct_tenths("single_bid_pct")).alias("sb_tenths"))
     return (per_type.where(F.col("awards") > 0)
             .select("org_type", "awards", weighted_pct1("sb_tenths", "awards").alias("single_bid_pct"))
-            .orderBy(F.col("awards").desc(), F.col("org_type").asc()))
+            .transform(lambda df: sorted_small(df, F.col("awards").desc(), F.col("org_type").asc())))
 
 
 def central_profile(t: Tables, org_id: str | None = None) -> DataFrame:
