@@ -290,8 +290,9 @@ def remap_org_ids(dim_org: DataFrame, fact_award: DataFrame, fact_tender: DataFr
     (default: the current rule).  Old dimension rows that now share a
     canonical name merge into one: the smallest display name, the most
     frequent type, and the level recomputed from them.  The three fact tables
-    are re-keyed through a small old-to-new id map.  Returns the new tables and
-    a report of buyer counts before and after.
+    are re-keyed through the old-to-new id map, one row per old buyer.  Returns
+    the new tables and a report: buyers before and after, and the award,
+    notice and flag rows whose buyer id changed.
     """
     from tenderlens.functions.text import canonical_org_name, md5_id
     from tenderlens import rules as R
@@ -311,6 +312,13 @@ def remap_org_ids(dim_org: DataFrame, fact_award: DataFrame, fact_tender: DataFr
         j = df.join(id_map, df["org_id"] == id_map["old_id"], "left")
         return j.withColumn("org_id", F.coalesce(F.col("new_id"), F.col("org_id"))).select(*df.columns)
 
-    report = quality.row_counts({"orgs_before": dim_org, "orgs_after": new_dim})
+    def changed(df: DataFrame) -> DataFrame:
+        j = df.join(id_map, df["org_id"] == id_map["old_id"], "inner")
+        return j.where(F.col("new_id") != F.col("old_id"))
+
+    report = quality.row_counts({
+        "orgs_before": dim_org, "orgs_after": new_dim, "awards_rekeyed": changed(fact_award),
+        "notices_rekeyed": changed(fact_tender), "flags_rekeyed": changed(flag_award),
+    })
     return {"dim_org": new_dim, "fact_award": rekey(fact_award), "fact_tender": rekey(fact_tender),
             "flag_award": rekey(flag_award), "report": report}

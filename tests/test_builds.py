@@ -85,13 +85,24 @@ def test_backfill_portal_ids_restores_columns(spark):
 def test_remap_org_ids_merges_aliased_names(spark):
     t = BuiltTables(spark, _small(spark), persist=False)
 
-    def plain_rule(c):
-        return F.lower(F.trim(c))
+    # An older build keyed buyers by the trimmed, lower-cased first chain segment, without state aliases.
+    old_norm = F.lower(F.trim(F.split_part(F.col("org_name_raw"), F.lit("||"), F.lit(1))))
+    old_dim = (t.dim_org.withColumn("name_norm", old_norm).withColumn("org_id", F.md5("name_norm")))
+    old_ids = t.dim_org.select(F.col("org_id").alias("current_id"), F.md5(old_norm).alias("old_id"))
 
-    # An older dimension keyed by a rule without aliases, re-keyed by the current rule.
-    old_dim = t.dim_org.withColumn("name_norm", plain_rule(F.col("org_name_raw"))).withColumn(
-        "org_id", F.md5("name_norm"))
-    remapped = builds.remap_org_ids(old_dim, t.fact_award, t.fact_tender, t.flag_award)
+    def old_keys(df):
+        return (df.join(old_ids, df["org_id"] == old_ids["current_id"], "left")
+                .withColumn("org_id", F.coalesce("old_id", "org_id")).select(*df.columns))
+
+    remapped = builds.remap_org_ids(old_dim, old_keys(t.fact_award), old_keys(t.fact_tender),
+                                    old_keys(t.flag_award))
     report = {r[0]: r[1] for r in remapped["report"].collect()}
-    assert report["orgs_after"] <= report["orgs_before"]
-    assert remapped["fact_award"].count() == t.fact_award.count()
+    assert report["orgs_after"] == t.dim_org.count() <= report["orgs_before"]
+    changed = t.fact_award.join(old_ids, t.fact_award["org_id"] == old_ids["current_id"]).where(
+        F.col("old_id") != F.col("current_id")).count()
+    assert report["awards_rekeyed"] == changed
+    got = sorted(tuple(r) for r in remapped["fact_award"].select("internal_id", "org_id").collect())
+    want = sorted(tuple(r) for r in t.fact_award.select("internal_id", "org_id").collect())
+    assert got == want
+    assert sorted(r[0] for r in remapped["dim_org"].select("org_id").collect()) == \
+        sorted(r[0] for r in t.dim_org.select("org_id").collect())
