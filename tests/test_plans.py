@@ -59,3 +59,18 @@ def test_portal_filter_reaches_the_scan(spark, small):
 def test_shared_address_join_is_bounded(spark, small):
     text = optimized_text(queries.shared_address_vendors(spark, small))
     assert text.count("WindowGroupLimit") >= 1
+
+
+def test_listing_detail_join_is_never_broadcast(spark, small):
+    from tenderlens.operators import hierarchy, staging
+    from tenderlens.sources import raw
+
+    for df in (staging.stage_awards(raw.read_raw(spark, small, "award_listing"),
+                                    raw.read_raw(spark, small, "award_detail")),
+               staging.stage_notices(raw.read_raw(spark, small, "notice_listing"),
+                                     raw.read_raw(spark, small, "notice_detail")),
+               hierarchy.map_state_units(raw.read_raw(spark, small, "award_listing"),
+                                         raw.read_raw(spark, small, "award_detail"))):
+        text = plan_text(df)
+        assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
+        assert text.count("from_json") == 1
