@@ -257,6 +257,32 @@ class PublishedTables(Tables):
         return self.read(name)
 
 
+SUMMARY_TABLES = ("sum_year", "sum_month", "sum_vendor", "sum_org", "sum_flag", "sum_risk", "sum_overview",
+                  "sum_value_quality", "sum_value_anomaly", "sum_state", "sum_state_unit", "sum_central",
+                  "sum_central_unit")
+
+
+def _published_or_computed(name: str) -> cached_property:
+    """A summary read from its published folder when a build wrote it, else computed from the facts."""
+    compute = getattr(Tables, name).func
+
+    def get(self: PublishedTables) -> DataFrame:
+        try:
+            return self.read(name)
+        except AnalysisException:
+            return compute(self)
+
+    get.__name__ = name
+    get.__doc__ = f"The published ``{name}`` table, or the same summary computed from the published facts."
+    prop = cached_property(get)
+    prop.__set_name__(PublishedTables, name)
+    return prop
+
+
+for _name in SUMMARY_TABLES:
+    setattr(PublishedTables, _name, _published_or_computed(_name))
+
+
 _CACHE: dict[tuple[int, str], BuiltTables] = {}
 _CACHE_LOCK = threading.Lock()
 
