@@ -106,3 +106,16 @@ def test_remap_org_ids_merges_aliased_names(spark):
     assert got == want
     assert sorted(r[0] for r in remapped["dim_org"].select("org_id").collect()) == \
         sorted(r[0] for r in t.dim_org.select("org_id").collect())
+
+
+def test_published_summaries_are_read_not_recomputed(spark, scratch):
+    src = _small(spark)
+    out = os.path.join(scratch, "published")
+    builds.core_build(spark, src, out)
+    computed = PublishedTables(spark, out).sum_org
+    assert "award_flags" in computed._jdf.queryExecution().executedPlan().toString()
+    builds.summary_build(spark, out)
+    served = PublishedTables(spark, out).sum_org
+    plan = served._jdf.queryExecution().executedPlan().toString()
+    assert "/sum_org" in plan and "award_flags" not in plan
+    assert _content(served) == _content(computed)
