@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import re
 import string
-from collections import Counter
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -30,12 +29,15 @@ from tenderlens.llm.shingles import mix, shingle_set, signature
 GAP_DISCOUNT = 0.5
 SLOTS = 1 << 19
 LANDMARKS = 300
-TOXIC_TEXTS = 3000
-CLEAN_TEXTS = 5000
+TOXIC_TEXTS = 2500
+CLEAN_TEXTS = 4000
 LONGEST_TRAINING_TEXT = 20_000
 CLEAN_WORDS = 20_000
 CACHED_WORDS = 300_000
 TOP_WORDS = 4
+# A word beginning is a sign of toxicity from this share of toxic texts and this log likelihood ratio.
+LEAST_SHARE = 0.8
+LEAST_EVIDENCE = 9.0
 THRESHOLD = 0.7
 
 # Letter offsets of the sequences: three or four letters within five.
@@ -79,8 +81,12 @@ class Machine(NamedTuple):
     calibration: np.ndarray
 
     def word_scores(self, words: list[str]) -> np.ndarray:
-        who, where, much = sequences(words)
-        return np.bincount(who, self.weights[where] * much, len(words)) + self.bias
+        out = [np.empty(0)]
+        for i in range(0, len(words), 10_000):
+            part = words[i:i + 10_000]
+            who, where, much = sequences(part)
+            out.append(np.bincount(who, self.weights[where] * much, len(part)) + self.bias)
+        return np.concatenate(out)
 
 
 def _kernel_rows(words: list[str], landmarks: list[str]) -> np.ndarray:
@@ -90,8 +96,8 @@ def _kernel_rows(words: list[str], landmarks: list[str]) -> np.ndarray:
     table = np.zeros((len(slots) + 1, len(landmarks)))
     np.add.at(table, (column, who), much)
     out = []
-    for i in range(0, len(words), 500):
-        part = words[i:i + 500]
+    for i in range(0, len(words), 200):
+        part = words[i:i + 200]
         who, where, much = sequences(part)
         found = np.searchsorted(slots, where)
         found[slots[np.minimum(found, len(slots) - 1)] != where] = len(slots)
@@ -148,53 +154,64 @@ def _apart(texts: list[str]) -> np.ndarray:
 def train(texts: list[str], labels: np.ndarray) -> Machine:
     """Fits the machine to labelled texts; without texts of both labels nothing scores as toxic."""
     keep = _apart(texts)
-    texts, labels = [texts[i] for i in keep], np.asarray(labels)[keep]
+    labels = np.asarray(labels)[keep]
     nothing = Machine(np.zeros(SLOTS, np.float32), -1.0, np.array([0.0] * TOP_WORDS + [-5.0]))
     if not 0 < labels.sum() < len(labels):
         return nothing
-    bags = [set(text_words(t)) for t in texts]
-    toxic, all_ = Counter(), Counter()
-    for bag, label in zip(bags, labels):
-        starts = {w[:n] for w in bag for n in range(3, min(len(w), 8) + 1)} | {w + "$" for w in bag}
-        all_.update(starts)
-        if label:
-            toxic.update(starts)
-    share = labels.mean()
-    signs = {s for s, n in toxic.items() if n >= 3 and n / all_[s] > 0.8
-             and n * np.log(n / all_[s] / share) + (all_[s] - n) * np.log((1 - n / all_[s]) / (1 - share) + 1e-9) > 9}
-    marked = [{w for w in bag if w + "$" in signs or any(w[:n] in signs for n in range(3, 9))} for bag in bags]
-    bad = Counter(w for m, label in zip(marked, labels) if label for w in m)
-    if not bad:
+    number: dict[str, int] = {}
+    bags = [np.unique([number.setdefault(w, len(number)) for w in text_words(texts[i])]).astype(int) for i in keep]
+    words = np.array(list(number), object)
+    suspect = _suspects(words, bags, labels)
+    bad, good = (np.bincount(np.concatenate([b for b, label in zip(bags, labels) if label == wanted]), minlength=len(words))
+                 for wanted in (1, 0))
+    order = np.lexsort(([xxh3_64_intdigest(w) for w in words], -good))
+    toxic = np.argsort(-bad * suspect, kind="stable")[:min(int((bad * suspect > 0).sum()), CLEAN_WORDS // 4)]
+    order = order[(good[order] > 0) & (~suspect[order] | (good[order] > bad[order]))]
+    if not len(toxic):
         return nothing
-    good = Counter(w for bag, label in zip(bags, labels) if not label for w in bag)
-    often = [w for w, _ in good.most_common(CLEAN_WORDS // 4)]
-    rare = sorted(set(good) - set(often), key=xxh3_64_intdigest)[:CLEAN_WORDS - len(often)]
-    bad_words = [w for w, _ in bad.most_common(CLEAN_WORDS // 4)]
-    clean_words = [w for w in often + rare if w not in bad or good[w] > bad[w]]
-    landmarks = bad_words[:LANDMARKS * 2 // 3]
-    landmarks += clean_words[:LANDMARKS - len(landmarks)]
-    weights, bias = np.zeros(SLOTS), 0.0
-    for _ in range(3):
-        words = bad_words + clean_words
-        y = np.where(np.arange(len(words)) < len(bad_words), 1.0, -1.0)
-        cost = np.where(y > 0, max(1.0, len(clean_words) / len(bad_words) / 4), 1.0)
-        values, vectors = np.linalg.eigh(_kernel_rows(landmarks, landmarks))
-        root = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
-        w = _linear_machine(_kernel_rows(words, landmarks) @ root, y, cost)
-        who, where, much = sequences(landmarks)
-        weights, bias = np.bincount(where, (root @ w[:-1])[who] * much, SLOTS), float(w[-1])
-        machine = Machine(weights, bias, nothing.calibration)
-        # Clean words that still look toxic join the examples and the landmarks.
-        rest = sorted(set(good) - set(clean_words) - set(bad_words))
-        if not rest:
+    # The most frequent clean words, and others as good as at random.
+    frequent, other = order[:CLEAN_WORDS // 4], order[CLEAN_WORDS // 4:]
+    other = other[np.argsort([xxh3_64_intdigest(w) for w in words[other]], kind="stable")]
+    clean, rest = np.concatenate([frequent, other[:CLEAN_WORDS * 3 // 4]]), other[CLEAN_WORDS * 3 // 4:]
+    landmarks = toxic[:LANDMARKS * 2 // 3]
+    landmarks = np.concatenate([landmarks, clean[:LANDMARKS - len(landmarks)]])
+    while True:
+        machine = nothing._replace(**_kernel_machine(words[toxic].tolist(), words[clean].tolist(), words[landmarks].tolist()))
+        # Clean words that look toxic to the first machine join the examples and the landmarks of the second.
+        hard = rest[machine.word_scores(words[rest].tolist()) > -0.5][:CLEAN_WORDS // 10]
+        if not len(hard) or len(landmarks) > LANDMARKS:
             break
-        scores = machine.word_scores(rest)
-        hard = [rest[i] for i in np.argsort(-scores)[:1000] if scores[i] > -0.5]
-        clean_words += hard
-        landmarks += hard[:100]
-    machine = Machine(weights.astype(np.float32), bias, nothing.calibration)
-    tops = np.array([_tops(machine.word_scores(sorted(b)) if b else np.empty(0)) for b in bags])
-    return machine._replace(calibration=_logistic(tops, labels))
+        clean, landmarks = np.concatenate([clean, hard]), np.concatenate([landmarks, hard[:LANDMARKS // 3]])
+        rest = np.setdiff1d(rest, hard)
+    scores = machine.word_scores(words.tolist())
+    return machine._replace(calibration=_logistic(np.array([_tops(scores[b]) for b in bags]), labels))
+
+
+def _suspects(words: np.ndarray, bags: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Which words are, or begin with, something that is far more common in toxic texts than in others."""
+    starts = np.array([[xxh3_64_intdigest(w[:n]) for n in range(3, 9)] + [xxh3_64_intdigest(w + "$")] for w in words],
+                      np.uint64)
+    known, starts = np.unique(starts, return_inverse=True)
+    starts = starts.reshape(len(words), -1)
+    seen, toxic = np.zeros(len(known)), np.zeros(len(known))
+    for bag, label in zip(bags, labels):
+        here = np.unique(starts[bag])
+        seen[here] += 1
+        toxic[here] += label
+    share, part = labels.mean(), toxic / seen
+    evidence = toxic * np.log(np.maximum(part, 1e-9) / share) + (seen - toxic) * np.log((1 - part + 1e-9) / (1 - share))
+    return ((toxic >= 3) & (part > LEAST_SHARE) & (evidence > LEAST_EVIDENCE))[starts].any(axis=1)
+
+
+def _kernel_machine(toxic: list[str], clean: list[str], landmarks: list[str]) -> dict[str, object]:
+    """Trains on words and folds the result into a weight per letter sequence and a bias."""
+    y = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
+    cost = np.where(y > 0, max(1.0, len(clean) / len(toxic) / 4), 1.0)
+    values, vectors = np.linalg.eigh(_kernel_rows(landmarks, landmarks))
+    root = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
+    w = _linear_machine(_kernel_rows(toxic + clean, landmarks) @ root, y, cost)
+    who, where, much = sequences(landmarks)
+    return {"weights": np.bincount(where, (root @ w[:-1])[who] * much, SLOTS).astype(np.float32), "bias": float(w[-1])}
 
 
 def _scorer(machine: Callable[[], Machine]) -> Callable:
@@ -207,9 +224,7 @@ def _scorer(machine: Callable[[], Machine]) -> Callable:
                 new = [w for w in bag if w not in known]
                 if len(known) + len(new) > CACHED_WORDS:
                     known, new = {}, bag
-                for i in range(0, len(new), 20_000):
-                    part = new[i:i + 20_000]
-                    known.update(zip(part, m.word_scores(part).tolist()))
+                known.update(zip(new, m.word_scores(new).tolist()))
                 top = _tops(np.array([known[w] for w in bag]))
                 out.append(1 / (1 + np.exp(-np.clip(top @ m.calibration[:-1] + m.calibration[-1], -30, 30))))
             yield frame[["doc_id"]].assign(score=np.array(out, float)).astype({"doc_id": "Int64"})
