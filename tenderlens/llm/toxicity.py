@@ -34,6 +34,7 @@ CLEAN_TEXTS = 4000
 LONGEST_TRAINING_TEXT = 20_000
 CLEAN_WORDS = 20_000
 CACHED_WORDS = 300_000
+TEXTS_AT_ONCE = 500
 TOP_WORDS = 4
 # A word beginning is a sign of toxicity from this share of toxic texts and this log likelihood ratio.
 LEAST_SHARE = 0.8
@@ -47,10 +48,14 @@ _NO_MARKS = str.maketrans("", "", string.punctuation + string.digits)
 _SPELLED = re.compile(r"(?<!\S)(?:\S\s){2,}\S(?!\S)")
 
 
-def text_words(text: str | None) -> list[str]:
-    """Lower-case words without digits and marks; letters set apart one by one are joined."""
-    plain = (text or "").lower().translate(_NO_MARKS)
-    return _SPELLED.sub(lambda m: "".join(m[0].split()), plain).split()
+def tokens(text: str | None) -> set[str]:
+    """Distinct lower-case tokens between blanks; letters set apart one by one are joined."""
+    return set(_SPELLED.sub(lambda m: "".join(m[0].split()), (text or "").lower()).split())
+
+
+def plain_words(found: list[str]) -> list[str]:
+    """The tokens without digits and marks, in the same order."""
+    return "\n".join(found).translate(_NO_MARKS).split("\n") if found else []
 
 
 def sequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -123,8 +128,10 @@ def _linear_machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarra
 
 
 def _tops(scores: np.ndarray) -> np.ndarray:
-    """The strongest ``TOP_WORDS`` word scores, strongest first, none below -1."""
-    top = np.sort(np.append(scores, np.full(TOP_WORDS, -1.0)))[::-1][:TOP_WORDS]
+    """The ``TOP_WORDS`` highest distinct word scores, highest first, none below -1."""
+    top = np.full(TOP_WORDS, -1.0)
+    found = np.unique(scores)[::-1][:TOP_WORDS]
+    top[:len(found)] = found
     return np.clip(top, -1, 2)
 
 
@@ -159,7 +166,7 @@ def train(texts: list[str], labels: np.ndarray) -> Machine:
     if not 0 < labels.sum() < len(labels):
         return nothing
     number: dict[str, int] = {}
-    bags = [np.unique([number.setdefault(w, len(number)) for w in text_words(texts[i])]).astype(int) for i in keep]
+    bags = [np.unique([number.setdefault(w, len(number)) for w in plain_words(list(tokens(texts[i])))]).astype(int) for i in keep]
     words = np.array(list(number), object)
     suspect = _suspects(words, bags, labels)
     bad, good = (np.bincount(np.concatenate([b for b, label in zip(bags, labels) if label == wanted]), minlength=len(words))
@@ -219,15 +226,15 @@ def _scorer(machine: Callable[[], Machine]) -> Callable:
         m, known = machine(), {}
         for frame in frames:
             out = []
-            for text in frame["text"]:
-                bag = list(set(text_words(text)))
-                new = [w for w in bag if w not in known]
-                if len(known) + len(new) > CACHED_WORDS:
-                    known, new = {}, bag
-                known.update(zip(new, m.word_scores(new).tolist()))
-                top = _tops(np.array([known[w] for w in bag]))
+            for i in range(0, len(frame), TEXTS_AT_ONCE):
+                bags = [tokens(text) for text in frame["text"].iloc[i:i + TEXTS_AT_ONCE]]
+                if len(known) > CACHED_WORDS:
+                    known = {}
+                new = list(set().union(*bags).difference(known))
+                known.update(zip(new, m.word_scores(plain_words(new)).tolist()))
+                top = np.array([_tops(np.array([known[w] for w in bag])) for bag in bags])
                 out.append(1 / (1 + np.exp(-np.clip(top @ m.calibration[:-1] + m.calibration[-1], -30, 30))))
-            yield frame[["doc_id"]].assign(score=np.array(out, float)).astype({"doc_id": "Int64"})
+            yield frame[["doc_id"]].assign(score=np.concatenate([*out, np.empty(0)])).astype({"doc_id": "Int64"})
     return score
 
 
