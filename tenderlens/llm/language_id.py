@@ -133,7 +133,8 @@ def identify_languages(rows: DataFrame, profiles: Profiles) -> DataFrame:
     confidence = 1 / norm
     return fused.select(
         "id", F.element_at(names, F.array_position("log", F.col("top")).cast("int")).alias("lang"),
-        confidence.alias("confidence"), F.element_at(names, best.cast("int")).alias("text_lang"),
+        confidence.alias("confidence"),
+        F.when(F.col("trigrams") > 0, F.element_at(names, best.cast("int"))).alias("text_lang"),
         ((F.col("trigrams") > 0) & (confidence >= LEAST_CONFIDENCE)).alias("accepted"))
 
 
