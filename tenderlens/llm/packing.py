@@ -9,12 +9,14 @@ gap stays, its smallest piece makes way for two unpacked pieces that fill the ga
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,33 +27,54 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 PIECES_PER_LOT = 10_000
 VOCABULARY = "word_bpe_49k.json"
-CACHED_WORDS = 300_000
+
+# How the vocabulary splits a lower-case text, and characters outside the letters and marks that
+# split and compare alike in every library.
+_WORDS = re.compile(r"[^\W\d_]+|'(?:s|t|re|ve|m|ll|d)|\d|(?:[^\w\s]|_)+")
+_OTHER_LETTERS = re.compile("[^\\t\\n\\r -~\u00a1-\u00b1\u00b4-\u00b8\u00ba\u00bb\u00bf-\u012f\u0131-\u024f\u2013\u2014\u2018\u2019\u201c\u201d\u2026]")
+# Anything but Latin letters, blanks and single commas and full stops.
+_MORE_THAN_PROSE = re.compile("[^ \\na-zA-Z,.\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]|[,.]{2}")
+
+
+def _marked(text: str) -> str:
+    """The words and marks of a lower-case text, each followed by a zero byte; more zeros do no harm."""
+    if _MORE_THAN_PROSE.search(text):
+        return "\0".join([*_WORDS.findall(text), ""])
+    return text.replace(" ", "\0").replace("\n", "\0").replace(",", "\0,\0").replace(".", "\0.\0") + "\0"
+
+
+def _byte_letters() -> dict[int, int]:
+    """The byte behind each letter of a written token: printable ones as themselves, others from U+0100 on."""
+    plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    return {b: b for b in plain} | {256 + i: b for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
 
 
 class WordTokenizer:
     """Token ids of whole texts as little-endian 32-bit integers.
 
-    The vocabulary's merges never cross white space, so each word between blanks is encoded once
-    and remembered, up to ``CACHED_WORDS`` words.
+    The vocabulary merges the bytes of a lower-case word, the last one marked as its end.  For texts
+    in plain Latin letters that is done by a faster library, with a zero byte as the mark and the
+    ids as merge order; any other text goes through the tokenizer itself.  Both give the same ids.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {"": b""}
+        end, letters = "</w>", _byte_letters()
+        ranks = {token.removesuffix(end).translate(letters).encode("latin-1") + b"\0" * token.endswith(end): number
+                 for token, number in self.tokenizer.get_vocab(with_added_tokens=False).items()
+                 if not token.startswith("<|")}
+        self.merges = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
 
     def __call__(self, text: str | None) -> bytes:
-        words = (text or "").replace("\n", " ").split(" ")
-        new = list(set(words).difference(self.known))
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {"": b""}
-            new = list(set(words) - {""})
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            for word, code in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(code.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+        if not text:
+            return b""
+        if _OTHER_LETTERS.search(text):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            ids = self.merges.encode_ordinary(_marked(text.lower()))
+        return np.array(ids, "<u4").tobytes()
 
 
 def _pieces(path: str, size: int) -> Callable:
