@@ -74,17 +74,17 @@ def whole(c: Column | str) -> Column:
 
 
 # Listing date format of the portals, such as "05-Mar-2021 03:30 PM".
-PORTAL_TIMESTAMP_FORMAT = "d-MMM-yyyy h:mm a"
+PORTAL_TIMESTAMP_FORMAT = "d-MMM-yyyy h:mm a Z"
 
 
 def portal_timestamp(c: Column | str) -> Column:
     """Portal date text as TIMESTAMP_NTZ; any other form or an impossible date gives NULL.
 
-    Parsing happens in the session time zone and the cast keeps the wall-clock
-    time, so sessions should run in UTC (as :func:`tenderlens.session.build_session` does).
+    The text is read as UTC and its seconds are added to the start of 1970, so the wall-clock time
+    stays as written whatever the session's time zone is.
     """
-    parsed = F.try_to_timestamp(trim_spaces(_col(c)), F.lit(PORTAL_TIMESTAMP_FORMAT))
-    return parsed.cast("timestamp_ntz")
+    parsed = F.try_to_timestamp(F.concat(trim_spaces(_col(c)), F.lit(" +0000")), F.lit(PORTAL_TIMESTAMP_FORMAT))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds(parsed))
 
 
 def replace_whole_value(c: Column, mapping: Mapping[str, str]) -> Column:

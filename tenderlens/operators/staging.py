@@ -26,11 +26,17 @@ def _j(key: str) -> Column:
     return F.col("j").getField(key)
 
 
+def parsed_json(name: str, schema) -> Column:
+    """A JSON object with its declared keys; NULL for single-quoted text or text that goes on after the object."""
+    whole_object = F.rtrim(name, F.lit(" \t\r\n")).endswith("}")
+    return F.when(whole_object, F.from_json(name, schema, {"allowSingleQuotes": "false"}))
+
+
 def parse_award_detail(detail: DataFrame) -> DataFrame:
     """Award detail rows with the JSON blob parsed into struct ``j``; malformed JSON gives NULL fields."""
     return detail.select(
         "internal_id",
-        F.from_json("details_json", S.AWARD_JSON).alias("j"),
+        parsed_json("details_json", S.AWARD_JSON).alias("j"),
         F.col("scraped_at").alias("detail_scraped_at"),
         F.lit(True).alias("detail_present"),
     )
@@ -40,7 +46,7 @@ def parse_notice_detail(detail: DataFrame) -> DataFrame:
     """Notice detail rows with the JSON blob parsed into struct ``j``."""
     return detail.select(
         "internal_id",
-        F.from_json("details_json", S.NOTICE_JSON).alias("j"),
+        parsed_json("details_json", S.NOTICE_JSON).alias("j"),
         F.lit(True).alias("detail_present"),
     )
 
@@ -55,7 +61,7 @@ def _join_detail(listing: DataFrame, detail: DataFrame, json_schema, extra=()) -
     """
     d = detail.select("internal_id", "details_json", *extra, F.lit(True).alias("detail_present"))
     joined = listing.join(d.hint("merge"), "internal_id", "left")
-    return joined.withColumn("j", F.from_json("details_json", json_schema)).drop("details_json")
+    return joined.withColumn("j", parsed_json("details_json", json_schema)).drop("details_json")
 
 
 def portal_ref_no(json_ref: Column, listing_ref: Column) -> Column:

@@ -92,8 +92,10 @@ def hhi_by_value(fact_award: DataFrame) -> DataFrame:
     pairs = (fact_award.where(F.col("org_id").isNotNull() & F.col("vendor_id").isNotNull()
                               & ~F.col("value_is_suspect"))
              .groupBy("org_id", "vendor_id").agg(F.sum("contract_value_inr").alias("v")))
-    vd = F.col("v").cast("double")
-    per_org = pairs.groupBy("org_id").agg(F.sum(vd * vd).alias("sum_sq"), F.sum(vd).alias("total"))
+    # Exact sums, so the order of the rows cannot change the last place.
+    v = F.col("v").cast("decimal(19,2)")
+    per_org = pairs.groupBy("org_id").agg(F.sum(v * v).cast("double").alias("sum_sq"),
+                                          F.sum(v).cast("double").alias("total"))
     hhi = F.round(F.lit(10000.0) * F.col("sum_sq") / (F.col("total") * F.col("total")), 1)
     return per_org.where(F.col("total") > 0).select("org_id", hhi.alias("hhi_value"))
 

@@ -106,13 +106,12 @@ def red_flag_explorer(t: Tables, lo: int = 2020, hi: int = 2026, flags: Iterable
     cond = F.col("award_year").between(lo, hi) & (F.col("risk_score") >= min_risk)
     for label in flags:
         cond = cond & F.coalesce(F.col(R.RED_FLAGS[label]), F.lit(False))
-    rows = t.awards.where(cond).join(t.sum_org.select("org_id", F.col("org_name").alias("organisation")),
-                                     "org_id", "left")
+    rows, names = t.awards.where(cond), t.sum_org.select("org_id", F.col("org_name").alias("organisation"))
     if org_kw is not None:
-        rows = rows.where(like_contains("organisation", org_kw))
-    return (rows.orderBy(F.col("risk_score").desc(), F.col("contract_value_inr").desc_nulls_last(),
-                         F.col("internal_id").asc())
-            .limit(k)
+        rows = rows.join(names.where(like_contains("organisation", org_kw)), "org_id", "left_semi")
+    order = [F.col("risk_score").desc(), F.col("contract_value_inr").desc_nulls_last(), F.col("internal_id").asc()]
+    # Only the awards that are shown need their buyer's name.
+    return (rows.orderBy(*order).limit(k).join(names, "org_id", "left").orderBy(*order)
             .select("internal_id", F.col("award_year").alias("year"), "title", "organisation",
                     F.col("winner_name_raw").alias("winner"), to_crore("contract_value_inr", 3).alias("value_cr"),
                     F.col("bids_received").alias("bids"), "risk_score", "portal_id"))
@@ -517,12 +516,12 @@ def central_units(t: Tables, org_id: str | None = None, k: int = 500) -> DataFra
 
 def central_top_awards(t: Tables, org_id: str | None = None, sub_unit: str | None = None,
                        k: int = 300) -> DataFrame:
-    """Largest awards of each central body, or of one sub-unit.
+    """Largest awards of each central body, of any one chosen body, or of one sub-unit.
 
     Without a sub-unit every award of the body counts, whatever its portal.
     """
-    bodies = _only(t.sum_central.select("org_id"), "org_id", org_id)
-    rows = t.awards.join(bodies, "org_id", "left_semi")
+    rows = (t.awards.join(t.sum_central.select("org_id"), "org_id", "left_semi") if org_id is None
+            else _only(t.awards, "org_id", org_id))
     if sub_unit is not None:
         rows = rows.join(t.central_award.where(F.col("sub_unit") == F.lit(sub_unit)).select("internal_id"),
                          "internal_id", "left_semi")

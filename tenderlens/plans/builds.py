@@ -251,9 +251,9 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
     The export is written by every task in parallel (one part file each), so
     no result passes through one task or the driver.
     """
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
-    spark = df.sparkSession
-    return spark.read.schema(df.schema).option("header", True).option("escape", '"').csv(path)
+    exact = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode("overwrite").options(**exact).csv(path)
+    return df.sparkSession.read.schema(df.schema).options(**exact, multiLine=True).csv(path)
 
 
 # ---------------------------------------------------------------------------

@@ -1,13 +1,11 @@
 """The model's tables, built lazily from raw scrapes or read from a published folder.
 
-``BuiltTables`` derives every table from the raw folder on first use and keeps
-the shared ones for the session, so the dozens of analyst queries over one
-folder read the JSON and run the de-duplication once.  When the session names a
-checkpoint folder the kept tables are checkpointed there (lineage cut, so a
-lost executor costs a re-read); otherwise they are persisted with their lineage.
+``BuiltTables`` derives every table from the raw folder on first use and can keep
+the shared ones for the session; it serves one-off work that publishes nothing.
 
 ``PublishedTables`` reads the tables that :func:`tenderlens.plans.builds.rebuild_all_tables`
-wrote; on a cluster this is the normal way to serve analyst queries.
+wrote.  The named jobs use its subclass in :mod:`tenderlens.plans.served`, which also
+builds what is missing or out of date.
 """
 
 from __future__ import annotations
@@ -241,7 +239,9 @@ class PublishedTables(Tables):
         """Award facts with flags: the published serving table when a build wrote it, else a join."""
         try:
             return self.read("award_flags")
-        except AnalysisException:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             flags = self.flag_award.select("internal_id", *model.FLAG_COLUMNS, "risk_score")
             return self.fact_award.join(flags, "internal_id", "left")
 
@@ -269,7 +269,9 @@ def _published_or_computed(name: str) -> cached_property:
     def get(self: PublishedTables) -> DataFrame:
         try:
             return self.read(name)
-        except AnalysisException:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return compute(self)
 
     get.__name__ = name
@@ -281,18 +283,3 @@ def _published_or_computed(name: str) -> cached_property:
 
 for _name in SUMMARY_TABLES:
     setattr(PublishedTables, _name, _published_or_computed(_name))
-
-
-_CACHE: dict[tuple[int, str], BuiltTables] = {}
-_CACHE_LOCK = threading.Lock()
-
-
-def tables_for(spark: SparkSession, raw_dir: str) -> BuiltTables:
-    """The session's shared :class:`BuiltTables` of a raw folder, created on first use."""
-    key = (id(spark), raw_dir.rstrip("/"))
-    with _CACHE_LOCK:
-        t = _CACHE.get(key)
-        if t is None or t.spark is not spark:
-            t = BuiltTables(spark, raw_dir)
-            _CACHE[key] = t
-        return t

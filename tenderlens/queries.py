@@ -2,22 +2,24 @@
 
 The folder holds the raw tables as ``<name>.parquet``: award_listing,
 award_detail, notice_listing, notice_detail, company_register, geo_alias and
-geo_regions.  Queries over the derived tables share one set of session-cached
-tables per folder (see :func:`tenderlens.plans.tables.tables_for`); the build
-entry points publish their tables under the session's shared work folder.
+geo_regions.  Queries over the derived tables share the tables published
+under the session's shared work folder, which are built when missing and rebuilt when the
+raw files change (see :mod:`tenderlens.plans.served`).
 Parameters take the defaults an analyst sees first; call the functions in
 :mod:`tenderlens.plans.analysis` for other values.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlens.operators import quality
 from tenderlens.plans import analysis as A
 from tenderlens.plans import builds, jobs
-from tenderlens.plans.tables import tables_for
+from tenderlens.plans.served import RECIPES, tables_for
 from tenderlens.session import publish_dir
 from tenderlens.sources import raw as raw_io
 
@@ -225,8 +227,7 @@ def sum_central_unit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nineteen coverage and parse-failure counts over facts, flags and dimensions."""
-    t = tables_for(spark, sf_dir)
-    return quality.dq_report(t.fact_award, t.fact_tender, t.flag_award, t.dim_vendor, t.dim_org)
+    return tables_for(spark, sf_dir).read("dq_report")
 
 
 def notice_linkage(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -468,55 +469,55 @@ def flag_cooccurrence(spark: SparkSession, sf_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Builds and maintenance.
 
-_BUILT_CORE: set[tuple[int, str]] = set()
 
+def _build(spark: SparkSession, sf_dir: str, make: Callable[[str], DataFrame], names: Iterable[str],
+           needs: Iterable[str] = ()) -> DataFrame:
+    """Run a build over the folder's published tables, after making sure of those it ``needs``."""
+    t = tables_for(spark, sf_dir)
+    for name in needs:
+        t.read(name)
+    result = make(t.published_dir)
+    t.mark(names)
+    return result
 
-def _published_core(spark: SparkSession, sf_dir: str) -> str:
-    """Publish the core tables of a folder once per session and return their folder."""
-    out = publish_dir(spark, sf_dir)
-    key = (id(spark), out)
-    if key not in _BUILT_CORE:
-        builds.core_build(spark, sf_dir, out)
-        _BUILT_CORE.add(key)
-    return out
+
+CORE = (*builds.CORE_TABLES, builds.SERVING_AWARDS)
 
 
 def core_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish staging, dimensions, facts and flags from the raw scrapes; row counts per table."""
-    out = publish_dir(spark, sf_dir)
-    result = builds.core_build(spark, sf_dir, out)
-    _BUILT_CORE.add((id(spark), out))
-    return result
+    return _build(spark, sf_dir, lambda out: builds.core_build(spark, sf_dir, out), CORE)
 
 
 def summary_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the nine summary tables over the published core tables; row counts per table."""
-    return builds.summary_build(spark, _published_core(spark, sf_dir))
+    return _build(spark, sf_dir, lambda out: builds.summary_build(spark, out), builds.SUMMARY_TABLES, CORE)
 
 
 def state_hierarchy_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the state map and its two summaries; row counts."""
-    return builds.state_hierarchy_build(spark, sf_dir, _published_core(spark, sf_dir))
+    return _build(spark, sf_dir, lambda out: builds.state_hierarchy_build(spark, sf_dir, out),
+                  ("state_award", "sum_state", "sum_state_unit"), CORE)
 
 
 def central_hierarchy_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the central sub-unit map and its two summaries; row counts."""
-    return builds.central_hierarchy_build(spark, sf_dir, _published_core(spark, sf_dir))
+    return _build(spark, sf_dir, lambda out: builds.central_hierarchy_build(spark, sf_dir, out),
+                  ("central_award", "sum_central", "sum_central_unit"), CORE)
 
 
 def register_crosswalk_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the vendor-to-register crosswalk; match coverage counts."""
-    return builds.register_crosswalk_build(spark, _published_core(spark, sf_dir),
-                                           raw_io.read_raw(spark, sf_dir, "company_register"))
+    register = raw_io.read_raw(spark, sf_dir, "company_register")
+    return _build(spark, sf_dir, lambda out: builds.register_crosswalk_build(spark, out, register),
+                  ("vendor_cin",), ("dim_vendor",))
 
 
 def rebuild_all_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish every table from the raw scrapes and the register; row counts per table."""
-    out = publish_dir(spark, sf_dir)
-    result = builds.rebuild_all_tables(spark, sf_dir, out,
-                                       register=raw_io.read_raw(spark, sf_dir, "company_register"))
-    _BUILT_CORE.add((id(spark), out))
-    return result
+    register = raw_io.read_raw(spark, sf_dir, "company_register")
+    return _build(spark, sf_dir, lambda out: builds.rebuild_all_tables(spark, sf_dir, out, register=register),
+                  (*builds.ALL_TABLES, builds.SERVING_AWARDS))
 
 
 def export_result_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -526,16 +527,23 @@ def export_result_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def backfill_portal_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Portal ids recomputed from the raw rows for every award fact, counted per kind."""
+    """Portal ids recomputed from the raw rows and written to the award facts, counted per kind."""
     t = tables_for(spark, sf_dir)
     filled = builds.backfill_portal_ids(t.fact_award, t.raw("award_listing"), t.raw("award_detail"))
-    return builds.portal_id_kind_counts(filled)
+    return builds.portal_id_kind_counts(t.publish("fact_award", filled.checkpoint()))
 
 
 def remap_org_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Buyer counts before and after re-keying the buyer dimension by the current rule."""
+    """Buyers re-keyed by the current rule in the dimension, facts and flags; counts before and after."""
     t = tables_for(spark, sf_dir)
-    return builds.remap_org_ids(t.dim_org, t.fact_award, t.fact_tender, t.flag_award)["report"]
+    new = builds.remap_org_ids(t.dim_org, t.fact_award, t.fact_tender, t.flag_award)
+    # Every result is complete before the first of the tables it reads is replaced.
+    new = {name: df.checkpoint() for name, df in new.items()}
+    report = new.pop("report")
+    for name, df in new.items():
+        t.publish(name, df)
+    t.publish(builds.SERVING_AWARDS, RECIPES[builds.SERVING_AWARDS](t))
+    return report
 
 
 # ---------------------------------------------------------------------------

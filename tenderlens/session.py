@@ -34,21 +34,22 @@ def build_session(master: str = "local[*]", app_name: str = "tenderlens", shuffl
 
 
 def shared_work_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, where builds publish their tables.
+    """The cluster's shared checkpoint folder, the same one in every session.
 
-    The folder comes from the session (``spark.checkpoint.dir`` or
-    ``SparkContext.setCheckpointDir``).  Only a local-mode session without one
-    gets a fresh temporary folder, since there every task shares the machine.
+    The folder comes from the setting ``spark.checkpoint.dir`` or from
+    ``SparkContext.setCheckpointDir``, which adds a subfolder of its own for each session.  Only a
+    local-mode session without either gets a fresh temporary folder, since there every task shares
+    the machine.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        return current
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    path = tempfile.mkdtemp(prefix="tenderlens-work-")
-    sc.setCheckpointDir(path)
-    return sc.getCheckpointDir() or path
+    configured = sc.getConf().get("spark.checkpoint.dir")
+    if configured:
+        return configured
+    if not sc.getCheckpointDir():
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tenderlens-work-"))
+    return sc.getCheckpointDir().rstrip("/").rpartition("/")[0]
 
 
 def publish_dir(spark: SparkSession, raw_dir: str) -> str:

@@ -20,8 +20,7 @@ def read_raw(spark: SparkSession, base_dir: str | Mapping[str, DataFrame], name:
     """Read one raw table with its declared schema.
 
     ``base_dir`` is a folder of ``<name>.parquet`` tables, or a mapping from
-    table name to an already opened DataFrame (for example the SQLite scrapes
-    of :func:`tenderlens.sources.sqlite.read_scrapes`).  Declaring the schema
+    table name to an already opened DataFrame.  Declaring the schema
     keeps a build stable when a scrape export drifts, and lets Spark prune
     columns and push filters into the Parquet scan.
     """

@@ -1,25 +1,10 @@
-"""Helpers that compare a Spark result with a DuckDB result as multisets of rows."""
+"""Helpers that compare two results as multisets of rows."""
 
 from __future__ import annotations
 
 import datetime as dt
 import decimal
 import math
-import os
-
-import duckdb
-
-RAW_TABLES = ("award_listing", "award_detail", "notice_listing", "notice_detail", "company_register",
-              "geo_alias", "geo_regions")
-
-
-def duckdb_over(raw_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with every raw table registered as a view under its name."""
-    con = duckdb.connect()
-    for name in RAW_TABLES:
-        path = os.path.join(raw_dir, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
 
 
 def _norm(v):
@@ -51,9 +36,9 @@ def normalized_rows(rows) -> list[tuple]:
     return sorted(out, key=_sort_key)
 
 
-def diff(spark_rows, sql_rows, limit: int = 5) -> str | None:
+def diff(found_rows, wanted_rows, limit: int = 5) -> str | None:
     """None when both multisets of rows are equal, else a short description of the difference."""
-    a, b = normalized_rows(spark_rows), normalized_rows(sql_rows)
+    a, b = normalized_rows(found_rows), normalized_rows(wanted_rows)
     if a == b:
         return None
     from collections import Counter
@@ -61,4 +46,4 @@ def diff(spark_rows, sql_rows, limit: int = 5) -> str | None:
     ca, cb = Counter(a), Counter(b)
     only_a = list((ca - cb).elements())[:limit]
     only_b = list((cb - ca).elements())[:limit]
-    return f"spark rows {len(a)}, sql rows {len(b)}; only in spark: {only_a}; only in sql: {only_b}"
+    return f"found {len(a)} rows, wanted {len(b)}; only found: {only_a}; only wanted: {only_b}"
