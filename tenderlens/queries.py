@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tenderlens.operators import quality
 from tenderlens.plans import analysis as A
-from tenderlens.plans import builds, jobs
+from tenderlens.plans import builds, jobs, reviews
 from tenderlens.plans.served import RECIPES, tables_for
 from tenderlens.session import publish_dir
 from tenderlens.sources import raw as raw_io
@@ -466,6 +466,21 @@ def flag_cooccurrence(spark: SparkSession, sf_dir: str) -> DataFrame:
     return A.flag_cooccurrence(tables_for(spark, sf_dir))
 
 
+def buyer_tender_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per buyer: tenders, cancelled, re-tendered and awarded ones, and median days to award."""
+    return reviews.buyer_tender_outcomes(tables_for(spark, sf_dir))
+
+
+def buyer_vendor_repeat_wins(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per buyer and vendor: wins, longest run of wins in a row and number of runs."""
+    return reviews.buyer_vendor_repeat_wins(tables_for(spark, sf_dir))
+
+
+def residual_duplicate_awards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Awards that still repeat another one after de-duplication, with the value counted twice."""
+    return reviews.residual_duplicate_awards(tables_for(spark, sf_dir))
+
+
 # ---------------------------------------------------------------------------
 # Builds and maintenance.
 
