@@ -24,6 +24,7 @@ from tenderlens.llm.tables import settle
 
 SIMILARITY_PCT = 75
 HUBS = 2
+SETS_AT_ONCE = 1000
 
 _SKETCH = "doc_id long, n_shingles long, set1 long, set2 long, bands array<long>"
 
@@ -52,8 +53,10 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [shingle_set(text.as_py()).view(np.int64) for text in batch.column("text")]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(rows)], names=["doc_id", "shingles"])
+        for i in range(0, batch.num_rows, SETS_AT_ONCE):
+            part = batch.slice(i, SETS_AT_ONCE)
+            rows = [shingle_set(text.as_py()).view(np.int64) for text in part.column("text")]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), _lists(rows)], names=["doc_id", "shingles"])
 
 
 def candidate_pairs(keyed: DataFrame, hubs: int = HUBS) -> DataFrame:

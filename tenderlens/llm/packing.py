@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,18 +79,20 @@ class WordTokenizer:
 
 
 def _pieces(path: str, size: int) -> Callable:
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenize = WordTokenizer(path)
         end = np.array([END_ID], "<u4").tobytes()
-        for frame in frames:
+        for batch in batches:
             rows = []
-            for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                ids = tokenize(text) + end
+            for i, text in enumerate(batch.column("text")):
+                ids = tokenize(text.as_py()) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * size)):
                     part = ids[at:at + 4 * size]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            yield out.astype({"doc_id": "Int64"})
+                    rows.append((i, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+            row, piece, *rest = np.array(rows, np.int64).reshape(-1, 5).T
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(row)), pa.array(piece.astype(np.int32)), *map(pa.array, rest)],
+                names=["doc_id", "piece", "start", "length", "ids_crc32"])
     return cut
 
 
@@ -170,8 +173,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TO
     empty table gives an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    pieces = settle(docs.mapInPandas(_pieces(tokenizer_path, size),
-                                     "doc_id long, piece int, start long, length long, ids_crc32 long"))
+    pieces = settle(docs.mapInArrow(_pieces(tokenizer_path, size),
+                                    "doc_id long, piece int, start long, length long, ids_crc32 long"))
     lots = pieces.count() // PIECES_PER_LOT + 1
 
     def pack(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:

@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -33,7 +33,7 @@ TOXIC_TEXTS = 2500
 CLEAN_TEXTS = 4000
 LONGEST_TRAINING_TEXT = 20_000
 CLEAN_WORDS = 20_000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 TEXTS_AT_ONCE = 500
 TOP_WORDS = 4
 # A word beginning is a sign of toxicity from this share of toxic texts and this log likelihood ratio.
@@ -222,19 +222,19 @@ def _kernel_machine(toxic: list[str], clean: list[str], landmarks: list[str]) ->
 
 
 def _scorer(machine: Callable[[], Machine]) -> Callable:
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m, known = machine(), {}
-        for frame in frames:
-            out = []
-            for i in range(0, len(frame), TEXTS_AT_ONCE):
-                bags = [tokens(text) for text in frame["text"].iloc[i:i + TEXTS_AT_ONCE]]
+        for batch in batches:
+            for i in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(i, TEXTS_AT_ONCE)
+                bags = [tokens(text.as_py()) for text in part.column("text")]
                 if len(known) > CACHED_WORDS:
                     known = {}
                 new = list(set().union(*bags).difference(known))
                 known.update(zip(new, m.word_scores(plain_words(new)).tolist()))
                 top = np.array([_tops(np.array([known[w] for w in bag])) for bag in bags])
-                out.append(1 / (1 + np.exp(-np.clip(top @ m.calibration[:-1] + m.calibration[-1], -30, 30))))
-            yield frame[["doc_id"]].assign(score=np.concatenate([*out, np.empty(0)])).astype({"doc_id": "Int64"})
+                chance = 1 / (1 + np.exp(-np.clip(top @ m.calibration[:-1] + m.calibration[-1], -30, 30)))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(chance)], names=["doc_id", "score"])
     return score
 
 
@@ -264,4 +264,4 @@ def toxicity_scores(docs: DataFrame, machine: Machine) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(machine)
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-            .mapInPandas(_scorer(lambda: shared.value), "doc_id long, score double"))
+            .mapInArrow(_scorer(lambda: shared.value), "doc_id long, score double"))
