@@ -569,7 +569,7 @@ def remap_org_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # Layout of the stream folders; a new layout starts new checkpoints instead of
 # resuming ones whose state or logs have another shape.
-STREAM_LAYOUT = 2
+STREAM_LAYOUT = 3
 
 
 def _run_stream(spark: SparkSession, sf_dir: str, job: str, names):
