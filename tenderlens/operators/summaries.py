@@ -69,50 +69,55 @@ def sum_vendor(fact_award: DataFrame, dim_vendor: DataFrame, flag_award: DataFra
                     pct1("n_single_bid", "n_awards").alias("single_bid_pct"), "n_orgs"))
 
 
-def hhi_by_count(fact_award: DataFrame) -> DataFrame:
-    """Herfindahl-Hirschman index of each buyer's award counts across its known vendors.
+def _count_index(n: Column) -> Column:
+    """HHI of a buyer from its award counts per vendor, in exact integer arithmetic, rounded half up to one place."""
+    return hhi_from_counts(F.sum(n.cast("decimal(38,0)") * n), F.sum(n))
+
 
-    Exact: ``10000 * sum(n_v^2) / (sum n_v)^2`` in integer arithmetic, rounded
-    half up to one place.
+def _value_index(v: Column) -> Column:
+    """HHI of a buyer from its disclosed value per vendor; NULL without any value.
+
+    The sums are exact, so the order of the rows cannot change the last place.
     """
+    v = v.cast("decimal(19,2)")
+    total = F.sum(v).cast("double")
+    return F.when(total > 0, F.round(F.lit(10000.0) * F.sum(v * v).cast("double") / (total * total), 1))
+
+
+def hhi_by_count(fact_award: DataFrame) -> DataFrame:
+    """Herfindahl-Hirschman index of each buyer's award counts across its known vendors."""
     pairs = (fact_award.where(F.col("org_id").isNotNull() & F.col("vendor_id").isNotNull())
              .groupBy("org_id", "vendor_id").agg(F.count(F.lit(1)).alias("n")))
-    per_org = pairs.groupBy("org_id").agg(
-        F.sum(F.col("n").cast("decimal(38,0)") * F.col("n")).alias("sum_sq"), F.sum("n").alias("total"))
-    return per_org.select("org_id", hhi_from_counts("sum_sq", "total").alias("hhi_count"))
+    return pairs.groupBy("org_id").agg(_count_index(F.col("n")).alias("hhi_count"))
 
 
 def hhi_by_value(fact_award: DataFrame) -> DataFrame:
-    """Herfindahl-Hirschman index of each buyer's disclosed value across its known vendors.
-
-    ``sum(v_v^2) / (sum v_v)^2`` is computed from per-vendor totals in two
-    aggregations; no window over a buyer is needed, so a buyer with most of the
-    awards does not gather them in one task.
-    """
-    pairs = (fact_award.where(F.col("org_id").isNotNull() & F.col("vendor_id").isNotNull()
-                              & ~F.col("value_is_suspect"))
-             .groupBy("org_id", "vendor_id").agg(F.sum("contract_value_inr").alias("v")))
-    # Exact sums, so the order of the rows cannot change the last place.
-    v = F.col("v").cast("decimal(19,2)")
-    per_org = pairs.groupBy("org_id").agg(F.sum(v * v).cast("double").alias("sum_sq"),
-                                          F.sum(v).cast("double").alias("total"))
-    hhi = F.round(F.lit(10000.0) * F.col("sum_sq") / (F.col("total") * F.col("total")), 1)
-    return per_org.where(F.col("total") > 0).select("org_id", hhi.alias("hhi_value"))
+    """Herfindahl-Hirschman index of each buyer's disclosed value across its known vendors."""
+    pairs = (fact_award.where(F.col("org_id").isNotNull() & F.col("vendor_id").isNotNull())
+             .groupBy("org_id", "vendor_id").agg(disclosed_total().alias("v")))
+    return (pairs.groupBy("org_id").agg(_value_index(F.col("v")).alias("hhi_value"))
+            .where(F.col("hhi_value").isNotNull()))
 
 
 def sum_org(fact_award: DataFrame, dim_org: DataFrame, flag_award: DataFrame | None = None) -> DataFrame:
-    """Buyer scorecard with both concentration indices."""
+    """Buyer scorecard with both concentration indices.
+
+    Awards are grouped once, by buyer and vendor; every figure of a buyer
+    follows from those totals, so a buyer with most of the awards is spread
+    over its vendors and no distinct count or second pass is needed.
+    """
     rows = _with_flags(fact_award.where(F.col("org_id").isNotNull()), flag_award, "f_single_bid")
-    agg = rows.groupBy("org_id").agg(
-        F.count(F.lit(1)).alias("n_awards"),
-        disclosed_total().alias("total_value"),
-        count_true(~F.col("value_is_suspect")).alias("n_disclosed"),
-        count_true("f_single_bid").alias("n_single_bid"),
-        F.countDistinct("vendor_id").alias("n_vendors"))
-    out = (agg.join(dim_org.select("org_id", F.col("org_name_raw").alias("org_name"), "govt_level"),
-                    "org_id", "left")
-           .join(hhi_by_count(fact_award), "org_id", "left")
-           .join(hhi_by_value(fact_award), "org_id", "left"))
+    pairs = rows.groupBy("org_id", "vendor_id").agg(
+        F.count(F.lit(1)).alias("n"), disclosed_total().alias("v"),
+        count_true(~F.col("value_is_suspect")).alias("disclosed"), count_true("f_single_bid").alias("single_bid"))
+    known = F.col("vendor_id").isNotNull()
+    agg = pairs.groupBy("org_id").agg(
+        F.sum("n").alias("n_awards"), F.sum("v").cast(pairs.schema["v"].dataType).alias("total_value"),
+        F.sum("disclosed").alias("n_disclosed"), F.sum("single_bid").alias("n_single_bid"),
+        F.count("vendor_id").alias("n_vendors"),
+        _count_index(F.when(known, F.col("n"))).alias("hhi_count"),
+        _value_index(F.when(known, F.col("v"))).alias("hhi_value"))
+    out = agg.join(dim_org.select("org_id", F.col("org_name_raw").alias("org_name"), "govt_level"), "org_id", "left")
     return out.select("org_id", "org_name", "govt_level", "n_awards", "total_value",
                       pct1("n_disclosed", "n_awards").alias("value_disclosed_pct"), "n_single_bid",
                       pct1("n_single_bid", "n_awards").alias("single_bid_pct"), "n_vendors",
