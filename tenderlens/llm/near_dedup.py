@@ -7,6 +7,9 @@
    the members however large a bucket is.  The original of a group of near copies is such
    a text, since it is closer to every copy than they are to each other.
 4. Candidate pairs are confirmed on their full sets and joined into components.
+5. Where a larger bucket still holds several components, its texts are compared through their
+   rarest shingles: similar sets must share one of those.  This finds the links between texts
+   of which neither is a hub, as among forms that share most of their wording.
 """
 
 from __future__ import annotations
@@ -79,11 +82,14 @@ def candidate_pairs(keyed: DataFrame, hubs: int = HUBS) -> DataFrame:
     return pairs.distinct()
 
 
-def confirmed_links(docs: DataFrame, pairs: DataFrame, similarity_pct: int = SIMILARITY_PCT) -> DataFrame:
-    """The pairs whose full shingle sets reach the similarity."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = settle(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``doc_id, shingles`` of the documents whose ids are ``wanted``."""
+    return settle(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
                   .mapInArrow(_sets, "doc_id long, shingles array<long>"))
+
+
+def confirmed_links(pairs: DataFrame, sets: DataFrame, similarity_pct: int = SIMILARITY_PCT) -> DataFrame:
+    """The pairs whose full shingle sets reach the similarity."""
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb")), "b"))
     shared = F.size(F.array_intersect("sa", "sb"))
@@ -91,6 +97,53 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, similarity_pct: int = SIM
             .where(F.col("i") * 100 >= F.col("u") * similarity_pct).select("a", "b"))
 
 
+def unsettled(keyed: DataFrame, placed: DataFrame, hubs: int = HUBS) -> DataFrame:
+    """Rows of ``placed (doc_id, component)`` in buckets with members that no hub was compared for.
+
+    These are buckets of several components and at least two members besides the hubs.
+    """
+    members = keyed.join(placed, "doc_id")
+    mixed = (members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+             .where((F.col("n") > hubs + 1) & (F.col("low") < F.col("high"))).select("bucket"))
+    return members.join(mixed, "bucket", "left_semi").select("doc_id", "component").distinct()
+
+
+def rare_shingle_pairs(sets: DataFrame, similarity_pct: int = SIMILARITY_PCT) -> DataFrame:
+    """All ``(a, b)`` pairs of different components that can reach the similarity.
+
+    ``sets (doc_id, component, shingles)`` are put in one order, rarest shingles first.  Two sets
+    with enough in common have their first common shingle so early in both that enough can follow.
+    Shingles of a single component link nothing; they come first and are only counted.
+    """
+    sets = sets.withColumn("n", F.size("shingles").cast("long"))
+    each = sets.select("doc_id", "component", F.explode("shingles").alias("s"))
+    linking = (each.groupBy("s").agg(F.count("*").alias("df"), F.min("component").alias("low"), F.max("component").alias("high"))
+               .where("low < high").select("s", "df"))
+    ordered = (each.join(linking, "s").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("df", "s"))).alias("common"))
+               .join(sets.select("doc_id", "component", "n"), "doc_id")
+               .where(F.size("common") * 100 >= F.col("n") * similarity_pct))
+    # A set needs this share of itself in common with a smaller one; with a larger one it needs more.
+    spare = F.floor(F.col("n") * (100 - similarity_pct) / 100)
+    early = settle(
+        ordered.withColumn("own", F.col("n") - F.size("common"))
+        .select("doc_id", "component", "n", "own", F.posexplode(F.slice("common", F.lit(1), (spare - F.col("own") + 1).cast("int"))))
+        .select("doc_id", "component", "n", (F.col("own") + F.col("pos")).alias("before"), F.col("col.s").alias("s")))
+    # Within a shingle's largest component nothing is left to find, so its texts only meet the others.
+    largest = (early.groupBy("s", "component").agg(F.count("*").alias("k")).groupBy("s")
+               .agg(F.max_by("component", F.struct("k", "component")).alias("largest"), F.count("*").alias("parts"))
+               .where("parts > 1").select("s", "largest"))
+    placed = settle(early.join(largest, "s").withColumn("inner", F.col("component") == F.col("largest")).drop("largest"))
+    small = placed.where((F.col("n") - F.col("before")) * (100 + similarity_pct) >= F.col("n") * 2 * similarity_pct)
+    x, y = small.alias("x"), placed.alias("y")
+    least = (F.col("x.n") + F.col("y.n")) * similarity_pct
+    fits = ((F.col("x.s") == F.col("y.s")) & (F.col("x.component") != F.col("y.component")) & (F.col("x.n") <= F.col("y.n"))
+            & ((F.col("x.n") - F.col("x.before")) * (100 + similarity_pct) >= least)
+            & ((F.col("y.n") - F.col("y.before")) * (100 + similarity_pct) >= least))
+    ends = [F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")]
+    return (x.where("not inner").join(y, fits).select(*ends)
+            .unionAll(x.where("inner").join(y.where("not inner"), fits).select(*ends)).distinct())
+
+
 def near_duplicate_groups(docs: DataFrame, similarity_pct: int = SIMILARITY_PCT) -> DataFrame:
     """One row per row of ``docs (doc_id, text, ...)`` with its near-duplicate group.
 
@@ -108,10 +161,19 @@ def near_duplicate_groups(docs: DataFrame, similarity_pct: int = SIMILARITY_PCT)
     distinct = (filled.join(first.withColumnRenamed("first_id", "doc_id"), [*same_set, "doc_id"], "left_semi")
                 .dropDuplicates(["doc_id"]))
     buckets = distinct.select("doc_id", F.explode("bands").alias("bucket"))
-    links = confirmed_links(docs, candidate_pairs(buckets), similarity_pct)
-    groups = connected_components(links).select(F.col("node").alias("first_id"), "component")
-    placed = first.join(groups, "first_id", "left").select(
-        *same_set, F.coalesce("component", "first_id").alias("component"))
+    pairs = candidate_pairs(buckets)
+    compared = shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    groups = connected_components(confirmed_links(pairs, compared, similarity_pct))
+    placed = settle(first.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
+                    .withColumn("component", F.coalesce("component", "first_id")))
+    left = unsettled(buckets, placed.select(F.col("first_id").alias("doc_id"), "component"))
+    sets = settle(compared.dropDuplicates(["doc_id"]).join(left, "doc_id"))
+    more = confirmed_links(rare_shingle_pairs(sets, similarity_pct), sets, similarity_pct)
+    ends = sets.select("doc_id", "component")
+    joined = connected_components(
+        more.join(ends.toDF("a", "ca"), "a").join(ends.toDF("b", "cb"), "b").select(F.col("ca").alias("a"), F.col("cb").alias("b")))
+    placed = placed.join(joined.toDF("component", "whole"), "component", "left").select(
+        *same_set, F.coalesce("whole", "component").alias("component"))
     return (sketched.drop("bands").join(placed, same_set, "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))

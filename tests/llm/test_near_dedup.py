@@ -42,6 +42,21 @@ def test_groups_equal_all_pairs(table):
     assert {g["doc_id"]: tuple(g)[1:] for g in got} == brute_force(rows)
 
 
+def test_texts_that_share_a_large_template(table):
+    """Invented forms: all share most of their wording, and some pairs also a part of what is filled in."""
+    r = random.Random(3)
+    form = [f"form{i}" for i in range(168)]
+    rows = []
+    for i in range(120):
+        filled = [f"a{i}x{k}" for k in range(32)]
+        rows.append((2 * i, " ".join(form + filled)))
+        rows.append((2 * i + 1, " ".join(form + filled[:r.choice([8, 10, 14])] + [f"b{i}x{k}" for k in range(20)])))
+    got = near_duplicate_groups(table(rows, "doc_id long, text string")).collect()
+    expected = brute_force(rows)
+    assert len({group for _, group, _ in expected.values()}) > 100
+    assert {g["doc_id"]: tuple(g)[1:] for g in got} == expected
+
+
 def test_odd_rows(odd_docs, no_docs):
     got = sorted(near_duplicate_groups(odd_docs).collect(), key=str)
     ids = [(g["doc_id"], g["component_id"], g["kept"]) for g in got]
