@@ -4,6 +4,9 @@ Letter trigrams of the text give the likelihood of each language.  To it come th
 the markup declares, which is right most of the time, and a prior for the host.  The host's
 prior is counted over all its texts and smoothed towards that of its address suffix, which in
 turn is smoothed towards that of all texts, so rare hosts lean on what they belong to.
+
+A text in another language than those learnt consists of trigrams that are rare in all of them.
+How rare they may be is set by texts of the known languages that were held out of the profiles.
 """
 
 from __future__ import annotations
@@ -15,28 +18,34 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlens.llm.tables import settle
 
 SLOTS = 1 << 16
-TRAINING_TEXTS = 4000
+# So many texts of each language are learnt from, so rare languages get a profile as well.
+TRAINING_TEXTS = 1000
 LONGEST_TRAINING_TEXT = 20_000
 # A text counts as at most so many independent trigrams, since neighbours depend on each other.
 INDEPENDENT = 60
 DECLARED_RIGHT = 0.9
 PRIOR_WEIGHT = 20.0
 LEAST_CONFIDENCE = 0.5
+FOLDS = 4
+# A text is in no known language if it is so many times as odd as all but one in a thousand held-out texts.
+ODDITY_MARGIN = 2.0
 
 _HIDDEN = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&\w+;", re.S | re.I)
 
 
 class Profiles(NamedTuple):
-    """Log probability of every trigram slot in every language."""
+    """Log probability of every trigram slot in every language, and how odd a text of them can be."""
 
     languages: list[str]
     log_p: np.ndarray
+    usual: float = 0.0
+    odd: float = np.inf
 
 
 def trigrams(text: str) -> np.ndarray:
@@ -49,36 +58,61 @@ def trigrams(text: str) -> np.ndarray:
     return ((code * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)).astype(np.int64)
 
 
+def _log_shares(counts: np.ndarray) -> np.ndarray:
+    counts = counts + 0.05
+    return np.log(counts / counts.sum(axis=0))
+
+
+def _oddity(familiar: np.ndarray, slots: np.ndarray, usual: float) -> float:
+    """How far a text's mean falls below the usual one, in proportion to what chance allows at its length."""
+    return (usual - familiar[slots].mean()) * min(len(slots), INDEPENDENT) ** 0.5
+
+
 def learn_profiles(docs: DataFrame) -> Profiles:
-    """Trigram profiles from at most ``TRAINING_TEXTS`` texts of ``docs (doc_id, text, lang)``, none
-    longer than ``LONGEST_TRAINING_TEXT`` characters, chosen as good as at random."""
+    """Trigram profiles from at most ``TRAINING_TEXTS`` texts of each language of ``docs (doc_id, text, lang)``,
+    none longer than ``LONGEST_TRAINING_TEXT`` characters, chosen as good as at random."""
     usable = docs.where("lang is not null and text is not null").where(F.length("text") <= LONGEST_TRAINING_TEXT)
-    chosen = usable.select("doc_id").orderBy(F.xxhash64("doc_id", F.lit("profile"))).limit(TRAINING_TEXTS).distinct()
-    sample = usable.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id").toPandas()
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit("profile")))
+    chosen = (usable.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
+              .where(F.col("place") <= TRAINING_TEXTS).select("doc_id", "lang").distinct())
+    sample = usable.select("doc_id", "text", "lang").join(F.broadcast(chosen), ["doc_id", "lang"]).toPandas()
     languages = sorted(sample["lang"].unique())
-    counts = np.full((SLOTS, len(languages)), 0.05)
+    counts = np.zeros((FOLDS, SLOTS, len(languages)))
+    texts = []
     for i, language in enumerate(languages):
-        for text in sample.loc[sample["lang"] == language, "text"]:
-            counts[:, i] += np.bincount(trigrams(text), minlength=SLOTS)
-    return Profiles(languages, np.log(counts / counts.sum(axis=0)))
+        for k, text in enumerate(sample.loc[sample["lang"] == language, "text"]):
+            slots = trigrams(text)
+            if len(slots):
+                counts[k % FOLDS, :, i] += np.bincount(slots, minlength=SLOTS)
+                texts.append((k % FOLDS, slots))
+    total = counts.sum(axis=0)
+    log_p = _log_shares(total)
+    if not texts:
+        return Profiles(languages, log_p)
+    others = [_log_shares(total - fold).max(axis=1) for fold in counts]
+    usual = float(np.median([others[fold][slots].mean() for fold, slots in texts]))
+    odd = np.quantile([_oddity(others[fold], slots, usual) for fold, slots in texts], 0.999)
+    return Profiles(languages, log_p, usual, ODDITY_MARGIN * float(odd))
 
 
 def _likelihoods(profiles: Callable[[], Profiles]) -> Callable:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages, log_p = profiles()
+        languages, log_p, usual, odd = profiles()
+        familiar = log_p.max(axis=1)
         for batch in batches:
             out = np.zeros((batch.num_rows, len(languages)))
-            letters = []
+            letters, known = [], []
             for i, text in enumerate(batch.column("text")):
                 slots = trigrams(_HIDDEN.sub(" ", text.as_py() or ""))
                 letters.append(len(slots))
+                known.append(not len(slots) or _oddity(familiar, slots, usual) <= odd)
                 if len(slots):
                     out[i] = log_p[slots].mean(axis=0) * min(len(slots), INDEPENDENT)
             ends = np.arange(batch.num_rows + 1, dtype=np.int32) * len(languages)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("id", "declared", "host", "suffix")), pa.array(letters, pa.int64()),
-                 pa.ListArray.from_arrays(ends, out.ravel())],
-                names=["id", "declared", "host", "suffix", "trigrams", "likelihood"])
+                 pa.array(known, pa.bool_()), pa.ListArray.from_arrays(ends, out.ravel())],
+                names=["id", "declared", "host", "suffix", "trigrams", "known", "likelihood"])
     return score
 
 
@@ -92,8 +126,9 @@ def identify_languages(rows: DataFrame, profiles: Profiles) -> DataFrame:
     """Language of every row of ``rows (id, text, declared, host, suffix)``.
 
     Markup in the text is skipped.  Returns ``id, lang, confidence`` (posterior probability of
-    ``lang``), ``text_lang`` (by the text alone) and ``accepted``: the text has letters and the
-    confidence is at least ``LEAST_CONFIDENCE``.  NULL or unknown declarations say nothing, and
+    ``lang``), ``text_lang`` (by the text alone) and ``accepted``: the text has letters, is in
+    a known language and the confidence is at least ``LEAST_CONFIDENCE``.  A text in no known language
+    has NULL languages and confidence 0; profiles of only a few texts cannot tell and take it for known.  NULL or unknown declarations say nothing, and
     NULL hosts and suffixes count as one host and one suffix.  Without letters ``text_lang`` is
     NULL and ``lang`` rests on the other evidence.  Repeated rows and NULL ids get their own
     results, and an empty table gives an empty result.  Without profiles nothing is accepted.
@@ -110,8 +145,9 @@ def identify_languages(rows: DataFrame, profiles: Profiles) -> DataFrame:
         rows.select("id", F.col("text").cast("string").alias("text"), F.lower(F.substring("declared", 1, 2)).alias("declared"),
                     F.coalesce("host", blank).alias("host"), F.coalesce("suffix", blank).alias("suffix"))
         .mapInArrow(_likelihoods(lambda: shared.value),
-                    f"id {kind}, declared string, host string, suffix string, trigrams long, likelihood array<double>"))
-    best = F.when(F.col("trigrams") > 0, F.array_position("likelihood", F.array_max("likelihood")))
+                    f"id {kind}, declared string, host string, suffix string, trigrams long, known boolean, likelihood array<double>"))
+    legible = F.col("known") & (F.col("trigrams") > 0)
+    best = F.when(legible, F.array_position("likelihood", F.array_max("likelihood")))
     tally = [F.sum((F.col("best") == i + 1).cast("double")) for i in range(len(languages))]
     zero = [F.coalesce(t, F.lit(0.0)) for t in tally]
     hosts = scored.withColumn("best", best).groupBy("suffix", "host").agg(F.array(*zero).alias("n"))
@@ -132,10 +168,10 @@ def identify_languages(rows: DataFrame, profiles: Profiles) -> DataFrame:
     norm = reduce(lambda a, b: a + b, [F.exp(F.col("log")[i] - F.col("top")) for i in range(len(languages))])
     confidence = 1 / norm
     return fused.select(
-        "id", F.element_at(names, F.array_position("log", F.col("top")).cast("int")).alias("lang"),
-        confidence.alias("confidence"),
-        F.when(F.col("trigrams") > 0, F.element_at(names, best.cast("int"))).alias("text_lang"),
-        ((F.col("trigrams") > 0) & (confidence >= LEAST_CONFIDENCE)).alias("accepted"))
+        "id", F.when(F.col("known"), F.element_at(names, F.array_position("log", F.col("top")).cast("int"))).alias("lang"),
+        F.when(F.col("known"), confidence).otherwise(0.0).alias("confidence"),
+        F.when(legible, F.element_at(names, best.cast("int"))).alias("text_lang"),
+        (legible & (confidence >= LEAST_CONFIDENCE)).alias("accepted"))
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:

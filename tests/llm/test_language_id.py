@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from tenderlens.llm import language_id
@@ -34,3 +36,32 @@ def test_no_rows_and_no_profiles(table, profiles):
     none = language_id.learn_profiles(table([], "doc_id long, text string, lang string"))
     row, = language_id.identify_languages(table([(1, ENGLISH, None, None, None)], ROWS), none).collect()
     assert not row["accepted"]
+
+
+def sentences(text, count, seed):
+    """Invented texts of the words of a sentence."""
+    r = random.Random(seed)
+    return [" ".join(r.choices(text.split(), k=r.randrange(12, 60))) for _ in range(count)]
+
+
+def test_text_in_no_known_language_is_rejected(table):
+    known = [(text, lang) for sentence, lang in ((ENGLISH, "en"), (GERMAN, "de")) for text in sentences(sentence, 60, lang)]
+    profiles = language_id.learn_profiles(table([(i, *k) for i, k in enumerate(known)], "doc_id long, text string, lang string"))
+    foreign = ["Wczoraj wieczorem poszliśmy do kina, a potem długo rozmawialiśmy o filmie przy herbacie.",
+               "Eilen illalla menimme elokuviin ja sen jälkeen puhuimme pitkään elokuvasta teekupin ääressä.",
+               "Dün akşam sinemaya gittik ve sonra çay içerken film hakkında uzun uzun konuştuk.",
+               "Вчера вечером мы пошли в кино, а потом долго говорили о фильме за чашкой чая.",
+               "昨天晚上我们去看了电影，然后一边喝茶一边聊了很久关于这部电影的事情。"]
+    clean = sentences(ENGLISH, 40, "new") + sentences(GERMAN, 40, "neu")
+    rows = [(i, text, "en", "a.example", "example") for i, text in enumerate(foreign + clean)]
+    got = {r["id"]: r for r in language_id.identify_languages(table(rows, ROWS), profiles).collect()}
+    for i in range(len(foreign)):
+        assert not got[i]["accepted"] and got[i]["lang"] is None and got[i]["text_lang"] is None
+    assert [got[i + len(foreign)]["lang"] for i in range(80)] == ["en"] * 40 + ["de"] * 40
+    assert all(got[i + len(foreign)]["accepted"] for i in range(80))
+
+
+def test_rare_languages_get_a_profile(table, monkeypatch):
+    monkeypatch.setattr(language_id, "TRAINING_TEXTS", 3)
+    rows = [(i, ENGLISH, "en") for i in range(200)] + [(200, GERMAN, "de")]
+    assert language_id.learn_profiles(table(rows, "doc_id long, text string, lang string")).languages == ["de", "en"]
