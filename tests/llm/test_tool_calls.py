@@ -10,7 +10,7 @@ PARAMETERS = [("find", "text", "string", True), ("find", "limit", "integer", Fal
 
 def linked(table, messages):
     rows = linked_calls(table(messages, MESSAGES), table(PARAMETERS, "tool string, parameter string, type string, required boolean"))
-    return {(r["conversation_id"], r["call_id"]): r for r in rows.collect()}
+    return {(r["conversation_id"], r["call_id"]): r for r in rows.where("kind = 'call'").collect()}
 
 
 def call(name, arguments, after=None, tool="find"):
@@ -39,3 +39,19 @@ def test_long_chain_and_no_rows(table):
     chain = [(1, i, f"r{i}", [call(f"c{i}", '{"text":""}', f"c{i - 1}" if i else None)], f"c{i}") for i in range(70)]
     assert {int(k[1][1:]): r["level"] for k, r in linked(table, chain).items()} == {i: i for i in range(70)}
     assert linked(table, []) == {}
+
+
+def test_reused_ids_stray_results_and_plain_messages(table):
+    """Invented chat that starts its call ids anew each turn."""
+    rows = [(1, 0, "be brief", None, None, "system"), (1, 1, "hello", None, None, "user"),
+            (1, 2, "I look", [call("a", '{"text":"x"}')], None, "assistant"), (1, 3, "one", None, "a", "tool"),
+            (1, 4, None, [call("a", '{"text":"y"}', "a")], None, "assistant"), (1, 5, "two", None, "a", "tool"),
+            (1, 6, "whose", None, "gone", "tool")]
+    got = linked_calls(table(rows, f"{MESSAGES}, role string"),
+                       table(PARAMETERS, "tool string, parameter string, type string, required boolean")).collect()
+    assert sorted((r["position"], r["kind"], r["level"], r["result"], r["errors"]) for r in got if r["kind"] == "call") == [
+        (2, "call", 0, "one", []), (4, "call", 1, "two", [])]
+    assert [(r["position"], r["call_id"], r["errors"]) for r in got if r["kind"] == "result"] == [(6, "gone", ["no call"])]
+    assert sorted((r["position"], r["line"]) for r in got if r["kind"] == "message") == [
+        (0, '{"content":"be brief","role":"system"}'), (1, '{"content":"hello","role":"user"}'),
+        (2, '{"content":"I look","role":"assistant"}')]
