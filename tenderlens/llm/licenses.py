@@ -48,21 +48,21 @@ NAMES = [
     ("cc-by-nc-3.0", "cc by nc", r"cc by nc 3 0"),
     ("cc-by-nc-4.0", "cc by nc", r"cc by nc 4 0"),
     ("cc-by-nc-4.0", "creative commons", r"creative commons attribution non ?commercial 4 0(?: international)?"),
-    ("cc-by-nc-nd-4.0", "cc by nc nd", r"cc by nc nd(?: 4 0)?"),
-    ("cc-by-nc-sa-4.0", "cc by nc sa", r"cc by nc sa(?: 4 0)?"),
-    ("cc-by-nd-4.0", "cc by nd", r"cc by nd(?: 4 0)?"),
+    ("cc-by-nc-nd-4.0", "cc by nc nd", r"cc by nc nd 4 0"),
+    ("cc-by-nc-sa-4.0", "cc by nc sa", r"cc by nc sa 4 0"),
+    ("cc-by-nd-4.0", "cc by nd", r"cc by nd 4 0"),
     ("cc-by-sa-3.0", "cc by sa", r"cc by sa 3 0"),
-    ("cc-by-sa-4.0", "cc by sa", r"cc by sa(?: 4 0)?"),
+    ("cc-by-sa-4.0", "cc by sa", r"cc by sa 4 0"),
     ("cc-by-sa-4.0", "creative commons", r"creative commons attribution share ?alike 4 0(?: international)?"),
-    ("cddl-1.0", "cddl", r"cddl(?: 1 0)?"),
-    ("cddl-1.0", "common development", r"common development and distribution licen[sc]e(?: 1 0)?"),
-    ("cecill-2.1", "cecill", r"cecill(?: 2 1)?"),
+    ("cddl-1.0", "cddl", r"cddl 1 0"),
+    ("cddl-1.0", "common development", r"common development and distribution licen[sc]e(?: cddl)?(?: version| v)? ?1 0"),
+    ("cecill-2.1", "cecill", r"cecill 2 1"),
     ("ecl-2.0", "educational", r"educational community licen[sc]e(?: version)?(?: 2 0)?"),
     ("epl-1.0", "eclipse", r"eclipse public licen[sc]e(?: version| v)? ?1(?: 0)?"),
     ("epl-2.0", "eclipse", r"eclipse public licen[sc]e(?: version| v)? ?2(?: 0)?"),
-    ("eupl-1.2", "european union", r"european union public licen[sc]e(?: version)?(?: 1 2)?"),
-    ("eupl-1.2", "eupl", r"eupl(?: v ?)?(?: ?1 2)?"),
-    ("gfdl-1.3", "free documentation", r"gnu free documentation licen[sc]e(?: version)?(?: 1 3)?"),
+    ("eupl-1.2", "european union", r"european union public licen[sc]e(?: version| v)? ?1 2"),
+    ("eupl-1.2", "eupl", r"eupl ?(?:v ?)?1 2"),
+    ("gfdl-1.3", "free documentation", r"gnu free documentation licen[sc]e(?: version| v)? ?1 3"),
     ("gpl-1.0", "gnu general", r"gnu general public licen[sc]e(?: gpl)?(?: version| v)? ?1(?: 0)?"),
     ("gpl-2.0", "gnu general", r"gnu general public licen[sc]e(?: gpl)?(?: version| v)? ?2(?: 0)?"),
     ("gpl-3.0", "gnu general", r"gnu general public licen[sc]e(?: gpl)?(?: version| v)? ?3(?: 0)?"),
@@ -97,6 +97,120 @@ NAMES = [
     ("wtfpl", "wtfpl", r"wtfpl(?: version 2)?"),
     ("zlib", "zlib", r"zlib(?: libpng)? licen[sc]e"),
     ("zpl-2.1", "zope", r"zope public licen[sc]e(?: version)?(?: 2 1)?"),
+    ("cc-by", "cc by", r"cc by"),
+    ("cc-by", "creative commons", r"creative commons attribution(?: licen[sc]e)?"),
+    ("cc-by-1.0", "cc by", r"cc by 1 0"),
+    ("cc-by-1.0", "creative commons", r"creative commons attribution(?: licen[sc]e)?(?: version| v)? 1 0(?: international| unported| generic)?(?: licen[sc]e)?"),
+    ("cc-by-2.0", "creative commons", r"creative commons attribution(?: licen[sc]e)?(?: version| v)? 2 0(?: international| unported| generic)?(?: licen[sc]e)?"),
+    ("cc-by-2.5", "cc by", r"cc by 2 5"),
+    ("cc-by-2.5", "creative commons", r"creative commons attribution(?: licen[sc]e)?(?: version| v)? 2 5(?: international| unported| generic)?(?: licen[sc]e)?"),
+    ("cc-by-3.0", "creative commons", r"creative commons attribution(?: licen[sc]e)?(?: version| v)? 3 0(?: international| unported| generic)?(?: licen[sc]e)?"),
+    ("cc-by-sa", "cc by sa", r"cc by sa"),
+    ("cc-by-sa", "creative commons", r"creative commons attribution share ?alike(?: licen[sc]e)?"),
+    ("cc-by-sa-1.0", "cc by sa", r"cc by sa 1 0"),
+    ("cc-by-sa-1.0", "creative commons", r"creative commons attribution share ?alike(?: licen[sc]e)?(?: version| v)? 1 0(?: international| unported| generic)?(?: licen[sc]e)?"),
+    ("cc-by-sa-2.0", "cc by sa", r"cc by sa 2 0"),
+    ("cc-by-sa-2.0", "creative commons", r"creative commons attribution share ?alike(?: licen[sc]e)?(?: version| v)? 2 0(?: international| unported| generic)?(?: licen[sc]e)?"),
+    ("cc-by-sa-2.5", "cc by sa", r"cc by sa 2 5"),
+    ("cc-by-sa-2.5", "creative commons", r"creative commons attribution share ?alike(?: licen[sc]e)?(?: version| v)? 2 5(?: international| unported| generic)?(?: licen[sc]e)?"),
+    ("cc-by-sa-3.0", "creative commons", r"creative commons attribution share ?alike(?: licen[sc]e)?(?: version| v)? 3 0(?: international| unported| generic)?(?: licen[sc]e)?"),
+    ("cc-by-nc", "creative commons", r"creative commons attribution non ?commercial(?: licen[sc]e)?"),
+    ("cc-by-nc-1.0", "cc by nc", r"cc by nc 1 0"),
+    ("cc-by-nc-1.0", "creative commons", r"creative commons attribution non ?commercial(?: licen[sc]e)?(?: version| v)? 1 0(?: international| unported| generic)?(?: licen[sc]e)?"),
+    ("cc-by-nc-2.0", "cc by nc", r"cc by nc 2 0"),
+    ("cc-by-nc-2.0", "creative commons", r"creative commons attribution non ?commercial(?: licen[sc]e)?(?: version| v)? 2 0(?: international| unported| generic)?(?: licen[sc]e)?"),
+    ("cc-by-nc-2.5", "cc by nc", r"cc by nc 2 5"),
+    ("cc-by-nc-2.5", "creative commons", r"creative commons attribution non ?commercial(?: licen[sc]e)?(?: version| v)? 2 5(?: international| unported| generic)?(?: licen[sc]e)?"),
+    ("cc-by-nc-3.0", "creative commons", r"creative commons attribution non ?commercial(?: licen[sc]e)?(?: version| v)? 3 0(?: international| unported| generic)?(?: licen[sc]e)?"),
+    ("cc-by-nd", "cc by nd", r"cc by nd"),
+    ("cc-by-nd", "creative commons", r"creative commons attribution no ?deriv(?:ative)?s?(?: works)?(?: licen[sc]e)?"),
+    ("cc-by-nd-1.0", "cc by nd", r"cc by nd 1 0"),
+    ("cc-by-nd-1.0", "creative commons", r"creative commons attribution no ?deriv(?:ative)?s?(?: works)?(?: licen[sc]e)?(?: version| v)? 1 0(?: international| unported| generic)?(?: licen[sc]e)?"),
+    ("cc-by-nd-2.0", "cc by nd", r"cc by nd 2 0"),
+    ("cc-by-nd-2.0", "creative commons", r"creative commons attribution no ?deriv(?:ative)?s?(?: works)?(?: licen[sc]e)?(?: version| v)? 2 0(?: international| unported| generic)?(?: licen[sc]e)?"),
+    ("cc-by-nd-2.5", "cc by nd", r"cc by nd 2 5"),
+    ("cc-by-nd-2.5", "creative commons", r"creative commons attribution no ?deriv(?:ative)?s?(?: works)?(?: licen[sc]e)?(?: version| v)? 2 5(?: international| unported| generic)?(?: licen[sc]e)?"),
+    ("cc-by-nd-3.0", "cc by nd", r"cc by nd 3 0"),
+    ("cc-by-nd-3.0", "creative commons", r"creative commons attribution no ?deriv(?:ative)?s?(?: works)?(?: licen[sc]e)?(?: version| v)? 3 0(?: international| unported| generic)?(?: licen[sc]e)?"),
+    ("cc-by-nd-4.0", "creative commons", r"creative commons attribution no ?deriv(?:ative)?s?(?: works)?(?: licen[sc]e)?(?: version| v)? 4 0(?: international| unported| generic)?(?: licen[sc]e)?"),
+    ("cc-by-nc-sa", "cc by nc sa", r"cc by nc sa"),
+    ("cc-by-nc-sa", "creative commons", r"creative commons attribution non ?commercial share ?alike(?: licen[sc]e)?"),
+    ("cc-by-nc-sa-1.0", "cc by nc sa", r"cc by nc sa 1 0"),
+    ("cc-by-nc-sa-1.0", "creative commons", r"creative commons attribution non ?commercial share ?alike(?: licen[sc]e)?(?: version| v)? 1 0(?: international| unported| generic)?(?: licen[sc]e)?"),
+    ("cc-by-nc-sa-2.0", "cc by nc sa", r"cc by nc sa 2 0"),
+    ("cc-by-nc-sa-2.0", "creative commons", r"creative commons attribution non ?commercial share ?alike(?: licen[sc]e)?(?: version| v)? 2 0(?: international| unported| generic)?(?: licen[sc]e)?"),
+    ("cc-by-nc-sa-2.5", "cc by nc sa", r"cc by nc sa 2 5"),
+    ("cc-by-nc-sa-2.5", "creative commons", r"creative commons attribution non ?commercial share ?alike(?: licen[sc]e)?(?: version| v)? 2 5(?: international| unported| generic)?(?: licen[sc]e)?"),
+    ("cc-by-nc-sa-3.0", "cc by nc sa", r"cc by nc sa 3 0"),
+    ("cc-by-nc-sa-3.0", "creative commons", r"creative commons attribution non ?commercial share ?alike(?: licen[sc]e)?(?: version| v)? 3 0(?: international| unported| generic)?(?: licen[sc]e)?"),
+    ("cc-by-nc-sa-4.0", "creative commons", r"creative commons attribution non ?commercial share ?alike(?: licen[sc]e)?(?: version| v)? 4 0(?: international| unported| generic)?(?: licen[sc]e)?"),
+    ("cc-by-nc-nd", "cc by nc nd", r"cc by nc nd"),
+    ("cc-by-nc-nd", "creative commons", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s?(?: works)?(?: licen[sc]e)?"),
+    ("cc-by-nc-nd-1.0", "cc by nc nd", r"cc by nc nd 1 0"),
+    ("cc-by-nc-nd-1.0", "creative commons", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s?(?: works)?(?: licen[sc]e)?(?: version| v)? 1 0(?: international| unported| generic)?(?: licen[sc]e)?"),
+    ("cc-by-nc-nd-2.0", "cc by nc nd", r"cc by nc nd 2 0"),
+    ("cc-by-nc-nd-2.0", "creative commons", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s?(?: works)?(?: licen[sc]e)?(?: version| v)? 2 0(?: international| unported| generic)?(?: licen[sc]e)?"),
+    ("cc-by-nc-nd-2.5", "cc by nc nd", r"cc by nc nd 2 5"),
+    ("cc-by-nc-nd-2.5", "creative commons", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s?(?: works)?(?: licen[sc]e)?(?: version| v)? 2 5(?: international| unported| generic)?(?: licen[sc]e)?"),
+    ("cc-by-nc-nd-3.0", "cc by nc nd", r"cc by nc nd 3 0"),
+    ("cc-by-nc-nd-3.0", "creative commons", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s?(?: works)?(?: licen[sc]e)?(?: version| v)? 3 0(?: international| unported| generic)?(?: licen[sc]e)?"),
+    ("cc-by-nc-nd-4.0", "creative commons", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s?(?: works)?(?: licen[sc]e)?(?: version| v)? 4 0(?: international| unported| generic)?(?: licen[sc]e)?"),
+    ("gpl-1.0", "gnu general", r"gnu general public licen[sc]e(?: as)? published by the free software foundation(?: either)? version 1(?: 0)?"),
+    ("gpl-2.0", "gnu general", r"gnu general public licen[sc]e(?: as)? published by the free software foundation(?: either)? version 2(?: 0)?"),
+    ("gpl-3.0", "gnu general", r"gnu general public licen[sc]e(?: as)? published by the free software foundation(?: either)? version 3(?: 0)?"),
+    ("lgpl-2.1", "lesser general", r"(?:gnu )?lesser general public licen[sc]e(?: as)? published by the free software foundation(?: either)? version 2 1"),
+    ("lgpl-3.0", "lesser general", r"(?:gnu )?lesser general public licen[sc]e(?: as)? published by the free software foundation(?: either)? version 3(?: 0)?"),
+    ("lgpl-2.0", "library general", r"(?:gnu )?library general public licen[sc]e(?: as)? published by the free software foundation(?: either)? version 2(?: 0)?"),
+    ("agpl-3.0", "affero", r"(?:gnu )?affero general public licen[sc]e(?: as)? published by the free software foundation(?: either)? version 3(?: 0)?"),
+    ("lgpl", "lesser general", r"(?:gnu )?lesser general public licen[sc]e"),
+    ("lgpl", "library general", r"(?:gnu )?library general public licen[sc]e"),
+    ("lgpl-2.0", "library general", r"(?:gnu )?library general public licen[sc]e(?: version| v)? ?2(?: 0)?"),
+    ("lgpl", "lgpl", r"(?:gnu )?lgpl"),
+    ("gpl", "gpl", r"(?:gnu )?gpl"),
+    ("agpl", "agpl", r"(?:gnu )?agpl"),
+    ("gpl-1.0", "gpl", r"(?:gnu )?gpl ?(?:version |v ?)?1(?: 0)?(?: only| or later)?"),
+    ("mpl", "mozilla", r"mozilla public licen[sc]e"),
+    ("mpl", "mpl", r"mpl"),
+    ("mpl-1.0", "mozilla", r"mozilla public licen[sc]e(?: version| v)? ?1 0"),
+    ("mpl-1.1", "mpl", r"mpl ?(?:v ?)?1 1"),
+    ("mpl-2.0", "mozilla", r"subject to the terms of the mozilla public licen[sc]e v 2 0"),
+    ("apache-1.0", "apache", r"apache(?: software)? licen[sc]e(?: version| v)? 1 0"),
+    ("artistic", "artistic", r"artistic licen[sc]e"),
+    ("epl", "eclipse", r"eclipse public licen[sc]e"),
+    ("epl-1.0", "epl", r"epl ?(?:v ?)?1 0"),
+    ("epl-2.0", "epl", r"epl ?(?:v ?)?2 0"),
+    ("eupl", "eupl", r"eupl"),
+    ("eupl", "european union", r"european union public licen[sc]e"),
+    ("eupl-1.0", "european union", r"european union public licen[sc]e(?: version| v)? ?1 0"),
+    ("eupl-1.1", "european union", r"european union public licen[sc]e(?: version| v)? ?1 1"),
+    ("eupl-1.1", "eupl", r"eupl ?(?:v ?)?1 1"),
+    ("gfdl", "free documentation", r"gnu free documentation licen[sc]e"),
+    ("gfdl", "gfdl", r"gfdl"),
+    ("gfdl-1.1", "free documentation", r"gnu free documentation licen[sc]e(?: version| v)? ?1 1"),
+    ("gfdl-1.2", "free documentation", r"gnu free documentation licen[sc]e(?: version| v)? ?1 2"),
+    ("cddl", "cddl", r"cddl"),
+    ("cddl", "common development", r"common development and distribution licen[sc]e"),
+    ("cddl-1.1", "cddl", r"cddl 1 1"),
+    ("cecill", "cecill", r"cecill"),
+    ("cecill-b", "cecill", r"cecill b"),
+    ("cecill-c", "cecill", r"cecill c"),
+    ("cpl-1.0", "common public", r"common public licen[sc]e(?: version| v)?(?: 1 0)?"),
+    ("ipl-1.0", "ibm public", r"ibm public licen[sc]e(?: version| v)?(?: 1 0)?"),
+    ("afl-3.0", "academic free", r"academic free licen[sc]e(?: version| v)? 3 0"),
+    ("afl", "academic free", r"academic free licen[sc]e"),
+    ("apsl-2.0", "apple public", r"apple public source licen[sc]e(?: version| v)? 2 0"),
+    ("apsl", "apple public", r"apple public source licen[sc]e"),
+    ("qpl-1.0", "q public", r"q public licen[sc]e(?: version| v)?(?: 1 0)?"),
+    ("openssl", "openssl", r"openssl licen[sc]e"),
+    ("ruby", "ruby", r"ruby licen[sc]e"),
+    ("mulanpsl-2.0", "mulan", r"mulan permissive software licen[sc]e(?: version| v)? ?2"),
+    ("elastic-2.0", "elastic", r"elastic licen[sc]e(?: version| v)? ?2(?: 0)?"),
+    ("blueoak-1.0.0", "blue oak", r"blue oak model licen[sc]e(?: version)?(?: 1 0 0)?"),
+    ("beerware", "beer ware", r"beer ware licen[sc]e"),
+    ("x11", "x11", r"x11 licen[sc]e"),
+    ("mit", "expat", r"expat licen[sc]e"),
+    ("pddl-1.0", "public domain dedication", r"public domain dedication and licen[sc]e(?: version| v)?(?: 1 0)?"),
+    ("cc0-1.0", "creative commons", r"creative commons (?:zero|cc0)(?: v)?(?: ?1 0)?(?: universal)?"),
 ]
 
 # Opening words of full licence texts.
@@ -118,7 +232,7 @@ FORMS = [
 # Every keyword or pattern implies one of these.
 HINTS = ["licen", "cc by", "cc0", "gpl", "apache 2", "public domain", "cddl", "cecill", "eupl", "mpl", "wtfpl", "bsd",
          "creative commons", "hereby granted", "permission to use", "redistribution and use", "as is without",
-         "mit no attribution"]
+         "mit no attribution", " epl", " gfdl"]
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"

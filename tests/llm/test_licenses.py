@@ -34,3 +34,17 @@ def test_odd_rows(odd_docs, no_docs):
     assert sorted((r["doc_id"] or 0, r["n_words"]) for r in license_notices(odd_docs).collect()) == [
         (0, 5), (1, 6), (1, 6), (2, 0), (3, 0), (4, 0), (5, 60_000), (6, 1), (7, 6)]
     assert license_notices(no_docs).count() == 0
+
+
+def test_standard_headers_and_names_without_a_version(table):
+    texts = {
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; "
+        "either version 2.1 of the License, or (at your option) any later version.": "lgpl-2.1",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 "
+        "of the License": "gpl-3.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2.0",
+        "released under the GPL": "gpl", "released under the LGPL": "lgpl", "the Mozilla Public License": "mpl",
+        "CC BY-SA 2.0": "cc-by-sa-2.0", "CC BY-NC-ND": "cc-by-nc-nd", "EUPL 1.1": "eupl-1.1",
+        "Creative Commons Attribution-ShareAlike 3.0 Unported License": "cc-by-sa-3.0"}
+    for text, row in zip(texts, found(table, *texts)):
+        assert {d["label"] for d in row["detections"]} == {texts[text]}, text
