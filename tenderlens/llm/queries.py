@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlens.llm import (decontamination, language_id, licenses, near_dedup, packing, sharding, token_counts, topk,
-                            toxicity)
+from tenderlens.llm import (decontamination, language_id, licenses, near_dedup, packing, quality_rules, sharding, token_counts,
+                            topk, toxicity)
 from tenderlens.llm.tables import read_table
 
 
@@ -87,3 +87,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.balanced_shards(read_table(spark, folder, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document and whether it passes them and the perplexity band of its language."""
+    return quality_rules.quality_verdicts(read_table(spark, folder, "documents"))
