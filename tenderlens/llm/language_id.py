@@ -6,7 +6,8 @@ prior is counted over all its texts and smoothed towards that of its address suf
 turn is smoothed towards that of all texts, so rare hosts lean on what they belong to.
 
 A text in another language than those learnt consists of trigrams that are rare in all of them.
-How rare they may be is set by texts of the known languages that were held out of the profiles.
+How rare they may be is set by texts of the known languages that were held out of the profiles.  Texts on other
+subjects than those learnt from can be as odd; they are told by the words that any text of their language has.
 """
 
 from __future__ import annotations
@@ -24,8 +25,11 @@ from pyspark.sql import functions as F
 from tenderlens.llm.tables import settle
 
 SLOTS = 1 << 16
-# So many texts of each language are learnt from, so rare languages get a profile as well.
+# So many texts of each language are learnt from, so rare languages get a profile as well; fewer, if all languages
+# together would need more than the second number.  Of more languages than the third, the rarest get no profile.
 TRAINING_TEXTS = 1000
+ALL_TRAINING_TEXTS = 20_000
+MOST_LANGUAGES = 200
 LONGEST_TRAINING_TEXT = 20_000
 # A text counts as at most so many independent trigrams, since neighbours depend on each other.
 INDEPENDENT = 60
@@ -35,7 +39,13 @@ LEAST_CONFIDENCE = 0.5
 FOLDS = 4
 # A text is in no known language if it is so many times as odd as all but one in a thousand held-out texts.
 ODDITY_MARGIN = 2.0
+# A language's everyday words stand in this share of its texts.  One such word in ten shows that a text is in a known language.
+EVERYDAY_SHARE = 0.3
+EVERYDAY_WORDS = 0.1
+# What an everyday word adds to the log likelihood of its languages.
+EVERYDAY_WEIGHT = 1.5
 
+_WORD = re.compile(r"[^\W\d_]{2,}")
 _HIDDEN = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&\w+;", re.S | re.I)
 
 
@@ -46,6 +56,15 @@ class Profiles(NamedTuple):
     log_p: np.ndarray
     usual: float = 0.0
     odd: float = np.inf
+    everyday: dict[str, np.ndarray] = {}
+
+    def everyday_words(self, text: str) -> tuple[np.ndarray, bool]:
+        """How many different everyday words of each language a text has, and whether they are common enough in it."""
+        words = _WORD.findall(text.lower())
+        found = {w for w in words if w in self.everyday}
+        # A single word of two letters can be chance.
+        enough = (len(found) > 1 or any(len(w) > 2 for w in found)) and sum(w in found for w in words) >= EVERYDAY_WORDS * len(words)
+        return np.sum([self.everyday[w] for w in found], axis=0) if found else np.zeros(len(self.languages)), enough
 
 
 def trigrams(text: str) -> np.ndarray:
@@ -72,15 +91,23 @@ def learn_profiles(docs: DataFrame) -> Profiles:
     """Trigram profiles from at most ``TRAINING_TEXTS`` texts of each language of ``docs (doc_id, text, lang)``,
     none longer than ``LONGEST_TRAINING_TEXT`` characters, chosen as good as at random."""
     usable = docs.where("lang is not null and text is not null").where(F.length("text") <= LONGEST_TRAINING_TEXT)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit("profile")))
-    chosen = (usable.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= TRAINING_TEXTS).select("doc_id", "lang").distinct())
+    counted = usable.groupBy("lang").agg(F.count("*").alias("texts")).orderBy(F.desc("texts"), "lang").limit(MOST_LANGUAGES).collect()
+    wanted = min(TRAINING_TEXTS, ALL_TRAINING_TEXTS // max(1, len(counted)))
+    shares = docs.sparkSession.createDataFrame([(r["lang"], 2.0 * wanted / r["texts"]) for r in counted], "lang string, share double")
+    # Twice as many as needed are drawn by their hash, so that no language's texts have to be ranked in one task.
+    draw = F.xxhash64("doc_id", F.lit("profile"))
+    drawn = usable.join(F.broadcast(shares), "lang").where(F.pmod(draw, F.lit(1 << 30)) < F.col("share") * (1 << 30))
+    chosen = (drawn.select("doc_id", "lang").withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(draw)))
+              .where(F.col("place") <= wanted).select("doc_id", "lang").distinct())
     sample = usable.select("doc_id", "text", "lang").join(F.broadcast(chosen), ["doc_id", "lang"]).toPandas()
     languages = sorted(sample["lang"].unique())
     counts = np.zeros((FOLDS, SLOTS, len(languages)))
-    texts = []
+    texts, holding = [], {}
     for i, language in enumerate(languages):
-        for k, text in enumerate(sample.loc[sample["lang"] == language, "text"]):
+        own = sample.loc[sample["lang"] == language, "text"]
+        for k, text in enumerate(own):
+            for word in {*_WORD.findall(text.lower())}:
+                holding.setdefault(word, np.zeros(len(languages)))[i] += 1 / len(own)
             slots = trigrams(text)
             if len(slots):
                 counts[k % FOLDS, :, i] += np.bincount(slots, minlength=SLOTS)
@@ -92,22 +119,30 @@ def learn_profiles(docs: DataFrame) -> Profiles:
     others = [_log_shares(total - fold).max(axis=1) for fold in counts]
     usual = float(np.median([others[fold][slots].mean() for fold, slots in texts]))
     odd = np.quantile([_oddity(others[fold], slots, usual) for fold, slots in texts], 0.999)
-    return Profiles(languages, log_p, usual, ODDITY_MARGIN * float(odd))
+    everyday = {word: (share >= EVERYDAY_SHARE).astype(float) for word, share in holding.items() if share.max() >= EVERYDAY_SHARE}
+    return Profiles(languages, log_p, usual, ODDITY_MARGIN * float(odd), everyday)
 
 
 def _likelihoods(profiles: Callable[[], Profiles]) -> Callable:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages, log_p, usual, odd = profiles()
+        learnt = profiles()
+        languages, log_p, usual, odd = learnt[:4]
         familiar = log_p.max(axis=1)
         for batch in batches:
             out = np.zeros((batch.num_rows, len(languages)))
             letters, known = [], []
             for i, text in enumerate(batch.column("text")):
-                slots = trigrams(_HIDDEN.sub(" ", text.as_py() or ""))
+                visible = _HIDDEN.sub(" ", text.as_py() or "")
+                slots = trigrams(visible)
                 letters.append(len(slots))
-                known.append(not len(slots) or _oddity(familiar, slots, usual) <= odd)
-                if len(slots):
-                    out[i] = log_p[slots].mean(axis=0) * min(len(slots), INDEPENDENT)
+                if not len(slots):
+                    known.append(True)
+                    continue
+                out[i] = log_p[slots].mean(axis=0) * min(len(slots), INDEPENDENT)
+                strange = _oddity(familiar, slots, usual) > odd
+                words, everyday = learnt.everyday_words(visible) if strange else (0.0, True)
+                out[i] += EVERYDAY_WEIGHT * words
+                known.append(everyday)
             ends = np.arange(batch.num_rows + 1, dtype=np.int32) * len(languages)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("id", "declared", "host", "suffix")), pa.array(letters, pa.int64()),

@@ -36,7 +36,8 @@ NAMES = [
     ("bsd-2-clause", "bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd)(?: licen[sc]e)?"),
     ("bsd-3-clause", "bsd", r"(?:new bsd|modified bsd|bsd 3 clause|3 clause bsd)(?: licen[sc]e)?"),
     ("bsd-4-clause", "bsd", r"(?:original bsd|bsd 4 clause|4 clause bsd)(?: licen[sc]e)?"),
-    ("0bsd", "bsd", r"(?:0bsd|zero clause bsd)(?: licen[sc]e)?"),
+    ("0bsd", "0bsd", r"0bsd(?: licen[sc]e)?"),
+    ("0bsd", "bsd", r"(?:bsd zero clause|zero clause bsd)(?: licen[sc]e)?"),
     ("bsl-1.0", "boost", r"boost software licen[sc]e(?: version)?(?: 1 0)?"),
     ("busl-1.1", "business", r"business source licen[sc]e(?: 1 1)?"),
     ("cc0-1.0", "cc0", r"cc0(?: 1 0)?(?: universal)?"),
@@ -213,6 +214,45 @@ NAMES = [
     ("cc0-1.0", "creative commons", r"creative commons (?:zero|cc0)(?: v)?(?: ?1 0)?(?: universal)?"),
 ]
 
+# Identifiers that are too short or too common to count anywhere but in an SPDX tag, as they read without punctuation.
+TAGGED = [
+    ("0bsd", "0bsd"),
+    ("afl-3.0", "afl 3 0"),
+    ("agpl-3.0", "agpl 3 0(?: only| or later)?"),
+    ("apache-2.0", "apache 2 0"),
+    ("artistic-2.0", "artistic 2 0"),
+    ("bsd-2-clause", "bsd 2 clause"),
+    ("bsd-3-clause", "bsd 3 clause"),
+    ("bsl-1.0", "bsl 1 0"),
+    ("busl-1.1", "busl 1 1"),
+    ("cc0-1.0", "cc0 1 0"),
+    ("cc-by-4.0", "cc by 4 0"),
+    ("cc-by-sa-4.0", "cc by sa 4 0"),
+    ("ecl-2.0", "ecl 2 0"),
+    ("epl-2.0", "epl 2 0"),
+    ("eupl-1.2", "eupl 1 2"),
+    ("gpl-2.0", "gpl 2 0(?: only| or later)?"),
+    ("gpl-3.0", "gpl 3 0(?: only| or later)?"),
+    ("isc", "isc"),
+    ("lgpl-2.1", "lgpl 2 1(?: only| or later)?"),
+    ("lgpl-3.0", "lgpl 3 0(?: only| or later)?"),
+    ("mit", "mit"),
+    ("mit-0", "mit 0"),
+    ("mpl-2.0", "mpl 2 0"),
+    ("ms-pl", "ms pl"),
+    ("ncsa", "ncsa"),
+    ("odbl-1.0", "odbl 1 0"),
+    ("ofl-1.1", "ofl 1 1"),
+    ("osl-3.0", "osl 3 0"),
+    ("postgresql", "postgresql"),
+    ("psf-2.0", "psf 2 0"),
+    ("unlicense", "unlicense"),
+    ("upl-1.0", "upl 1 0"),
+    ("wtfpl", "wtfpl"),
+    ("zlib", "zlib"),
+]
+TAG = "spdx license identifier"
+
 # Opening words of full licence texts.
 TEXTS = [
     ("mit", "hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy"),
@@ -247,11 +287,13 @@ class Rule(NamedTuple):
 
 
 def rules() -> list[Rule]:
-    """All rules in order: the counted phrases, then every name in every form, then full texts."""
+    """All rules in order: the counted phrases, then every name in every form, then tags and full texts."""
     named = [(label, phrase, phrase) for phrase, label in PHRASES.items()]
     return ([Rule(label, phrase, phrase, 0, 0.5) for phrase, label in PHRASES.items()]
             + [Rule(label, keyword, form.format(name=f"(?:{name})"), strength, confidence)
                for strength, confidence, form in FORMS for label, keyword, name in named + NAMES]
+            # A tag may join several identifiers by "or" and "and".
+            + [Rule(label, TAG, f"(?<={TAG} (?:[a-z0-9 ]{{1,80}} (?:or|and) )?){name}", 3, 1.0) for label, name in TAGGED]
             + [Rule(label, keyword, text, 3, 1.0) for label, keyword, text in TEXTS])
 
 

@@ -6,8 +6,11 @@
    buckets with others are compared with all members, so the pairs stay in proportion to
    the members however large a bucket is.  The original of a group of near copies is such
    a text, since it is closer to every copy than they are to each other.
-4. Candidate pairs are confirmed on their full sets and joined into components.
-5. Where a larger bucket still holds several components, its texts are compared through their
+4. Each text also has a parity bitmap of its set.  Bits in which two bitmaps differ prove that the sets do, so
+   pairs that cannot reach the similarity drop out without their sets, and no true link does.
+5. The others are confirmed on their full sets.  First every text meets a single partner; pairs that are in one
+   component by then need no further proof.
+6. Where a larger bucket still holds several components, its texts are compared through their
    rarest shingles: similar sets must share one of those.  This finds the links between texts
    of which neither is a hub, as among forms that share most of their wording.
 """
@@ -27,9 +30,10 @@ from tenderlens.llm.tables import settle
 
 SIMILARITY_PCT = 75
 HUBS = 2
+BITMAP_BITS = 1024
 SETS_AT_ONCE = 1000
 
-_SKETCH = "doc_id long, n_shingles long, set1 long, set2 long, bands array<long>"
+_SKETCH = "doc_id long, n_shingles long, set1 long, set2 long, bands array<long>, bitmap array<long>"
 
 
 def _lists(rows: list[np.ndarray]) -> pa.Array:
@@ -38,20 +42,27 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.concatenate([*rows, np.empty(0, np.int64)]).astype(np.int64))
 
 
+def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of the set's hashes ends in each of ``BITMAP_BITS`` values, packed into 64-bit integers."""
+    slot = (shingles % np.uint64(BITMAP_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(slot, minlength=BITMAP_BITS) & 1).view(np.int64)
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     none = np.empty(0, np.int64)
     for batch in batches:
-        sizes, one, two, bands = [], [], [], []
+        sizes, one, two, bands, maps = [], [], [], [], []
         for text in batch.column("text"):
             s = shingle_set(text.as_py())
             sizes.append(len(s))
             one.append(s.sum(dtype=np.uint64))
             two.append(mix(s).sum(dtype=np.uint64))
             bands.append(band_keys(signature(s)) if len(s) else none)
+            maps.append(parity_bitmap(s))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(np.array(one, np.uint64).view(np.int64)),
-             pa.array(np.array(two, np.uint64).view(np.int64)), _lists(bands)],
-            names=["doc_id", "n_shingles", "set1", "set2", "bands"])
+             pa.array(np.array(two, np.uint64).view(np.int64)), _lists(bands), _lists(maps)],
+            names=["doc_id", "n_shingles", "set1", "set2", "bands", "bitmap"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,6 +99,15 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                   .mapInArrow(_sets, "doc_id long, shingles array<long>"))
 
 
+def likely_pairs(pairs: DataFrame, sketched: DataFrame, similarity_pct: int = SIMILARITY_PCT) -> DataFrame:
+    """``pairs (a, b)`` without those whose sizes or bitmaps in ``sketched`` rule out the similarity."""
+    a, b = (sketched.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n{x}"), F.col("bitmap").alias(f"m{x}")) for x in "ab")
+    bits = F.aggregate(F.zip_with("ma", "mb", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    most = (F.col("na") + F.col("nb")) * (100 - similarity_pct)
+    near = pairs.join(a, "a").join(b, "b").where(F.abs(F.col("na") - F.col("nb")) * (100 + similarity_pct) <= most)
+    return near.where(bits * (100 + similarity_pct) <= most).select("a", "b")
+
+
 def confirmed_links(pairs: DataFrame, sets: DataFrame, similarity_pct: int = SIMILARITY_PCT) -> DataFrame:
     """The pairs whose full shingle sets reach the similarity."""
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa")), "a")
@@ -97,6 +117,21 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, similarity_pct: int = SIM
             .where(F.col("i") * 100 >= F.col("u") * similarity_pct).select("a", "b"))
 
 
+def joined_groups(placed: DataFrame, pairs: DataFrame, sets: DataFrame, similarity_pct: int = SIMILARITY_PCT) -> DataFrame:
+    """``placed (doc_id, component)`` with components joined where ``pairs`` between them are confirmed."""
+    for single in (True, False):
+        a, b = (placed.select(F.col("doc_id").alias(x), F.col("component").alias(f"c{x}")) for x in "ab")
+        apart = settle(pairs.join(a, "a").join(b, "b").where("ca <> cb"))
+        if apart.isEmpty():
+            break
+        chosen = apart.groupBy("b").agg(F.min("a").alias("a")) if single else apart.select("a", "b")
+        links = confirmed_links(chosen, sets, similarity_pct).join(apart, ["a", "b"])
+        whole = connected_components(links.select(F.col("ca").alias("a"), F.col("cb").alias("b")))
+        placed = settle(placed.join(whole.select(F.col("node").alias("component"), F.col("component").alias("whole")), "component", "left")
+                        .select("doc_id", F.coalesce("whole", "component").alias("component")))
+    return placed
+
+
 def unsettled(keyed: DataFrame, placed: DataFrame, hubs: int = HUBS) -> DataFrame:
     """Rows of ``placed (doc_id, component)`` in buckets with members that no hub was compared for.
 
@@ -160,20 +195,17 @@ def near_duplicate_groups(docs: DataFrame, similarity_pct: int = SIMILARITY_PCT)
     first = settle(filled.groupBy(*same_set).agg(F.min("doc_id").alias("first_id")))
     distinct = (filled.join(first.withColumnRenamed("first_id", "doc_id"), [*same_set, "doc_id"], "left_semi")
                 .dropDuplicates(["doc_id"]))
+    distinct = settle(distinct.select("doc_id", "n_shingles", "bands", "bitmap"))
     buckets = distinct.select("doc_id", F.explode("bands").alias("bucket"))
-    pairs = candidate_pairs(buckets)
-    compared = shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    groups = connected_components(confirmed_links(pairs, compared, similarity_pct))
-    placed = settle(first.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
-                    .withColumn("component", F.coalesce("component", "first_id")))
-    left = unsettled(buckets, placed.select(F.col("first_id").alias("doc_id"), "component"))
-    sets = settle(compared.dropDuplicates(["doc_id"]).join(left, "doc_id"))
-    more = confirmed_links(rare_shingle_pairs(sets, similarity_pct), sets, similarity_pct)
-    ends = sets.select("doc_id", "component")
-    joined = connected_components(
-        more.join(ends.toDF("a", "ca"), "a").join(ends.toDF("b", "cb"), "b").select(F.col("ca").alias("a"), F.col("cb").alias("b")))
-    placed = placed.join(joined.toDF("component", "whole"), "component", "left").select(
-        *same_set, F.coalesce("whole", "component").alias("component"))
-    return (sketched.drop("bands").join(placed, same_set, "left")
+    pairs = settle(likely_pairs(candidate_pairs(buckets), distinct, similarity_pct))
+    compared = shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()).dropDuplicates(["doc_id"])
+    placed = joined_groups(distinct.select("doc_id", F.col("doc_id").alias("component")), pairs, compared, similarity_pct)
+    left = settle(unsettled(buckets, placed))
+    if not left.isEmpty():
+        sets = shingle_sets(docs, left.select("doc_id")).dropDuplicates(["doc_id"])
+        more = settle(likely_pairs(rare_shingle_pairs(sets.join(left, "doc_id"), similarity_pct), distinct, similarity_pct))
+        placed = joined_groups(placed, more, sets, similarity_pct)
+    placed = first.join(placed.withColumnRenamed("doc_id", "first_id"), "first_id").select(*same_set, "component")
+    return (sketched.drop("bands", "bitmap").join(placed, same_set, "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))

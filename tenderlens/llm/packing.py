@@ -55,13 +55,12 @@ class WordTokenizer:
 
     The vocabulary merges the bytes of a lower-case word, the last one marked as its end.  For texts
     in plain Latin letters that is done by a faster library, with a zero byte as the mark and the
-    ids as merge order; any other text goes through the tokenizer itself.  Both give the same ids.
+    ids as merge order; any other text, and one with special tokens, goes through the tokenizer itself.  Both give the same ids.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         end, letters = "</w>", _byte_letters()
         ranks = {token.removesuffix(end).translate(letters).encode("latin-1") + b"\0" * token.endswith(end): number
                  for token, number in self.tokenizer.get_vocab(with_added_tokens=False).items()
@@ -71,7 +70,7 @@ class WordTokenizer:
     def __call__(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if _OTHER_LETTERS.search(text):
+        if "<|" in text or _OTHER_LETTERS.search(text):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         else:
             ids = self.merges.encode_ordinary(_marked(text.lower()))

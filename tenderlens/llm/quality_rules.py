@@ -26,6 +26,7 @@ from tenderlens.llm.shingles import gram_hashes, mix, word_hashes
 from tenderlens.llm.tables import settle
 
 ORDER = 4
+TEXTS_AT_ONCE = 1000
 LETTER_BITS = 16
 MODEL_GRAMS = 4_000_000
 LEAST_WORDS = 50
@@ -69,16 +70,24 @@ def word_counts(text: str) -> tuple[int, int, int, int, int]:
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``lang, gram, n, texts`` of each batch."""
+    def added(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        grams, which = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+        return grams, *(np.bincount(which, np.concatenate([p[i] for p in parts]), len(grams)).astype(np.int64) for i in (1, 2))
+
     for batch in batches:
-        found: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
-        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
-            found.setdefault(lang, []).append(np.unique(letter_grams(text.as_py() or ""), return_counts=True))
-        for lang, each in found.items():
-            grams, which = np.unique(np.concatenate([g for g, _ in each]), return_inverse=True)
-            n = np.bincount(which, np.concatenate([c for _, c in each]), len(grams)).astype(np.int64)
+        found: dict[str, list[tuple[np.ndarray, ...]]] = {}
+        for i in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            part = batch.slice(i, TEXTS_AT_ONCE)
+            new: dict[str, list[tuple[np.ndarray, ...]]] = {}
+            for lang, text in zip(part.column("lang").to_pylist(), part.column("text")):
+                grams, n = np.unique(letter_grams(text.as_py() or ""), return_counts=True)
+                new.setdefault(lang, []).append((grams, n, np.ones(len(grams), np.int64)))
+            for lang, each in new.items():
+                found[lang] = [added(found.get(lang, []) + each)]
+        for lang, ((grams, n, texts),) in found.items():
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang]).take(pa.array(np.zeros(len(grams), np.int64))), pa.array(grams.view(np.int64)), pa.array(n),
-                 pa.array(np.bincount(which, minlength=len(grams)))], names=["lang", "gram", "n", "texts"])
+                [pa.array([lang]).take(pa.array(np.zeros(len(grams), np.int64))), pa.array(grams.view(np.int64)), pa.array(n), pa.array(texts)],
+                names=["lang", "gram", "n", "texts"])
 
 
 def _discounts(grams: DataFrame) -> DataFrame:
@@ -139,12 +148,14 @@ def gram_keys(lang: str, grams: np.ndarray) -> np.ndarray:
 
 
 def _hash_arrays(model: DataFrame) -> HashArrays:
-    rows = model.select("lang", "gram", F.col("log_p").cast("float").alias("log_p")).toPandas()
-    hashes = np.zeros(len(rows), np.uint64)
-    for lang, at in rows.groupby("lang").indices.items():
-        hashes[at] = gram_keys(lang, rows["gram"].to_numpy()[at].view(np.uint64))
+    rows = model.select("lang", "gram", F.col("log_p").cast("float").alias("log_p")).toArrow()
+    langs = rows.column("lang").combine_chunks().dictionary_encode()
+    grams, which = rows.column("gram").to_numpy().view(np.uint64), langs.indices.to_numpy()
+    hashes = np.zeros(len(grams), np.uint64)
+    for i, lang in enumerate(langs.dictionary.to_pylist()):
+        hashes[which == i] = gram_keys(lang, grams[which == i])
     order = np.argsort(hashes)
-    return HashArrays(hashes[order], rows["log_p"].to_numpy()[order])
+    return HashArrays(hashes[order], rows.column("log_p").to_numpy()[order])
 
 
 def _measure(arrays: Callable[[], HashArrays]) -> Callable:

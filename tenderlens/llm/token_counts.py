@@ -9,6 +9,7 @@ allocated by an explicit rule: to the section of its first byte, or to that of i
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,6 +22,9 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the vocabulary splits a text into words before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RULES = ("first", "last")
+# The pattern tries every end of a run of blanks, which longer ones than this make too deep.
+LONGEST_BLANKS = 10_000
+_LONG_BLANKS = re.compile("[\\t-\\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONGEST_BLANKS)
 
 
 def load_vocabulary(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
@@ -32,6 +36,26 @@ def load_vocabulary(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("sections", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), lengths
 
 
+class Encoder:
+    """Token ids of whole texts.
+
+    All but the last character of a run of blanks before a word are one piece, which is merged on its own.
+    Very long runs are cut there by hand, so the ids are those of the whole text.
+    """
+
+    def __init__(self, path: str) -> None:
+        self.words, self.lengths = load_vocabulary(path)
+        self.blanks = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=self.words._mergeable_ranks, special_tokens={})
+
+    def __call__(self, text: str) -> list[int]:
+        ids, at = [], 0
+        for run in _LONG_BLANKS.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += self.words.encode_ordinary(text[at:run.start()]) + self.blanks.encode_ordinary(text[run.start():end])
+            at = end
+        return ids + self.words.encode_ordinary(text[at:])
+
+
 def section_starts(data: bytes) -> np.ndarray:
     """Byte offset of every line; a text has at least one."""
     starts = np.flatnonzero(np.frombuffer(data, np.uint8) == 10) + 1
@@ -47,13 +71,13 @@ def allocate(token_lengths: np.ndarray, starts: np.ndarray, rule: str) -> np.nda
 
 def _count(path: str, rule: str) -> Callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, lengths = load_vocabulary(path)
+        encode = Encoder(path)
         for batch in batches:
             found, sizes = [], []
             for text in batch.column("text"):
                 data = (text.as_py() or "").encode("utf-8", "replace")
                 starts = section_starts(data)
-                spans = lengths[encoding.encode_ordinary(data.decode())] if data else np.empty(0, np.int64)
+                spans = encode.lengths[encode(data.decode())] if data else np.empty(0, np.int64)
                 found.append((np.arange(len(starts)), starts, np.append(starts[1:], len(data)) - starts,
                               allocate(spans, starts, rule)))
                 sizes.append(len(starts))

@@ -48,10 +48,10 @@ def _pair(queries: pd.DataFrame, vectors: pd.DataFrame) -> tuple[np.ndarray, np.
 
 
 def _exact_scores(q: np.ndarray, v: np.ndarray) -> list[int]:
-    """Integer inner products, row by row."""
+    """Integer inner products, row by row; beyond 64 bits the nearest 64-bit number."""
     if np.abs(q).max(initial=0) * np.abs(v).max(initial=0) * max(1, q.shape[1]) < _EXACT:
         return np.einsum("ij,ij->i", q, v).astype(np.int64).tolist()
-    return [sum(int(a) * int(b) for a, b in zip(x, y)) for x, y in zip(q, v)]
+    return [min(max(sum(int(a) * int(b) for a, b in zip(x, y)), -2 ** 63), 2 ** 63 - 1) for x, y in zip(q, v)]
 
 
 def _short_lists(k: int) -> Callable:
@@ -82,7 +82,7 @@ def _entries(k: int) -> Callable:
 
 def integer_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
     """``vec_id`` and ``vector``, each component floor(scale * x); rows that are NULL or hold NULL,
-    NaN or infinite components are left out."""
+    NaN or infinite components are left out.  Components beyond 64 bits become the nearest 64-bit number."""
     x = F.col("embedding").cast("array<double>")
     whole = F.col("embedding").isNotNull() & F.col("vec_id").isNotNull() & ~F.exists(
         x, lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf")))
@@ -98,7 +98,7 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
     :func:`integer_vectors`.  A query's own id is no candidate for it.  Returns ``query_id, rank``
     (from 1), ``vec_id`` and ``score``; ties go to the smaller id, and fewer than ``k`` rows come
     back only if there are fewer candidates.  Repeated rows of an id are one vector.  Shorter
-    vectors count as ending in zeros.  Empty inputs give an empty result.
+    vectors count as ending in zeros.  Scores that need more than 64 bits count as the largest or smallest such number.  Empty inputs give an empty result.
     """
     vectors, queries = (settle(df.dropDuplicates(["vec_id"])).select(F.col("vec_id").alias("vec_id"), F.col("vector").alias("vector"))
                         for df in (vectors, queries))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
@@ -65,3 +66,19 @@ def test_rare_languages_get_a_profile(table, monkeypatch):
     monkeypatch.setattr(language_id, "TRAINING_TEXTS", 3)
     rows = [(i, ENGLISH, "en") for i in range(200)] + [(200, GERMAN, "de")]
     assert language_id.learn_profiles(table(rows, "doc_id long, text string, lang string")).languages == ["de", "en"]
+
+
+def test_everyday_sentences_with_profiles_from_other_prose(spark):
+    """The tables' prose is about nothing; sentences on everyday subjects still count as known, those in other languages do not."""
+    known = {
+        "en": ["The bus was late again, so we walked to the station in the rain.", "She will send you the report when it is ready for the meeting."],
+        "fr": ["Le train est arrivé en retard et nous avons attendu dans la gare.", "Elle prépare une soupe pour les enfants qui rentrent de l'école."],
+        "de": ["Der Bus war wieder zu spät und wir sind im Regen nach Hause gegangen.", "Sie schickt dir den Bericht, wenn er für die Sitzung fertig ist."],
+        "es": ["El tren llegó tarde y tuvimos que esperar en la estación con los niños.", "Ella prepara una sopa para las personas que vienen a la casa."]}
+    foreign = ["Autobus znowu się spóźnił, więc poszliśmy na dworzec w deszczu.", "Bussi oli taas myöhässä, joten kävelimme asemalle sateessa.",
+               "Otobüs yine gecikti, biz de yağmurda istasyona yürüdük.", "Автобус опять опоздал, и мы пошли на вокзал под дождём.", "公共汽车又晚点了，所以我们冒雨走到了车站。"]
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet"))
+    texts = [(text, lang) for lang, each in known.items() for text in each] + [(text, None) for text in foreign]
+    rows = spark.createDataFrame([(i, text, None, "a.example", "example") for i, (text, _) in enumerate(texts)], ROWS)
+    got = {r["id"]: r for r in language_id.identify_languages(rows, language_id.learn_profiles(docs)).collect()}
+    assert [(got[i]["lang"], got[i]["accepted"]) for i in range(len(texts))] == [(lang, lang is not None) for _, lang in texts]

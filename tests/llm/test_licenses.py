@@ -48,3 +48,15 @@ def test_standard_headers_and_names_without_a_version(table):
         "Creative Commons Attribution-ShareAlike 3.0 Unported License": "cc-by-sa-3.0"}
     for text, row in zip(texts, found(table, *texts)):
         assert {d["label"] for d in row["detections"]} == {texts[text]}, text
+
+
+def test_tags_of_source_files(table):
+    names = ["MIT", "ISC", "0BSD", "Apache-2.0", "GPL-2.0-only", "GPL-3.0-or-later", "LGPL-2.1-or-later", "AGPL-3.0-only", "MPL-2.0", "BSD-2-Clause",
+             "BSD-3-Clause", "BSL-1.0", "EPL-2.0", "EUPL-1.2", "Unlicense", "Zlib", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0", "OFL-1.1", "PostgreSQL",
+             "NCSA", "WTFPL", "MIT-0", "Artistic-2.0", "ODbL-1.0", "MS-PL", "UPL-1.0", "OSL-3.0", "AFL-3.0"]
+    for name, row in zip(names, found(table, *[f"// SPDX-License-Identifier: {n}\n#include <a.h>" for n in names])):
+        label = name.lower().removesuffix("-only").removesuffix("-or-later")
+        assert {d["label"] for d in row["detections"]} == {label}, name
+    both, free, zero = found(table, "SPDX-License-Identifier: MIT OR Apache-2.0", "released under 0BSD", "BSD Zero Clause License")
+    assert both["labels"] == ["apache-2.0", "mit"]
+    assert free["labels"] == zero["labels"] == ["0bsd"]

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from tenderlens.llm.components import connected_components
-from tenderlens.llm.near_dedup import near_duplicate_groups
+from tenderlens.llm.near_dedup import candidate_pairs, likely_pairs, near_duplicate_groups, parity_bitmap
+from tenderlens.llm.shingles import band_keys, signature
 
 
 def brute_force(rows):
@@ -69,3 +72,40 @@ def test_components_of_a_long_chain_and_a_hub(table):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (500, 500), (None, 3)]
     got = {r["node"]: r["component"] for r in connected_components(table(links, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 160)} | {500: 500}
+
+
+def sketch_rows(sets):
+    return [(i, len(s), band_keys(signature(s)).tolist(), parity_bitmap(s).tolist()) for i, s in enumerate(sets)]
+
+
+SKETCHES = "doc_id long, n_shingles long, bands array<long>, bitmap array<long>"
+
+
+def test_pairs_of_one_large_group_grow_with_its_texts(table):
+    """Invented near copies of one text, a fifth of which are too far from it to be linked."""
+    r = np.random.default_rng(8)
+    text = r.integers(1, 2**63, 300, np.uint64)
+
+    def pairs(copies):
+        sets = [text] + [np.unique(np.concatenate([text[r.random(300) > lost], r.integers(1, 2**63, int(300 * lost), np.uint64)]))
+                         for lost in np.resize([.02, .05, .08, .1, .2], copies)]
+        rows = table(sketch_rows(sets), SKETCHES)
+        found = candidate_pairs(rows.selectExpr("doc_id", "explode(bands) as bucket"))
+        return found.count(), likely_pairs(found, rows).count()
+
+    (few, few_likely), (many, many_likely) = pairs(300), pairs(1200)
+    assert many < 6 * few and many_likely < 6 * few_likely
+
+
+def test_bitmaps_and_buckets_lose_no_link():
+    """Random pairs at exactly 75%: bitmaps keep all, and fewer than one in 10,000 share no bucket."""
+    r = np.random.default_rng(9)
+    lost, tries = 0, 20_000
+    for _ in range(tries):
+        both = r.integers(1, 2**63, 70, np.uint64)
+        common, a, b = np.split(both, [52, 61])
+        a, b = (np.sort(np.concatenate([common, own])) for own in (a, b[:8]))
+        different = np.bitwise_count((parity_bitmap(a) ^ parity_bitmap(b)).view(np.uint64)).sum()
+        assert different * 175 <= (len(a) + len(b)) * 25
+        lost += not set(band_keys(signature(a))) & set(band_keys(signature(b)))
+    assert lost <= tries / 10_000

@@ -32,8 +32,7 @@ def test_two_pieces_replace_the_smallest():
 
 def test_ids_equal_the_tokenizer():
     own, plain = WordTokenizer(PATH), Tokenizer.from_file(PATH)
-    plain.encode_special_tokens = True
-    for text in ("Don't PANIC, it's naïve: 1234 ½ x_y", "Σίσυφος 日本語   é İ", "été\x00été", "<|endoftext|> a", "<b>'ll</b>", " "):
+    for text in ("Don't PANIC, it's naïve: 1234 ½ x_y", "Σίσυφος 日本語   é İ", "été\x00été", "<|endoftext|> a", "one<|endoftext|>two <|startoftext|>", "a <|b|> c", "<b>'ll</b>", " "):
         assert own(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
     assert own(None) == own("") == b""
 

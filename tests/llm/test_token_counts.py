@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tenderlens.llm.token_counts import VOCABULARY, load_vocabulary, section_tokens
+from tenderlens.llm.token_counts import VOCABULARY, Encoder, load_vocabulary, section_tokens
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
@@ -33,3 +33,10 @@ def test_odd_rows_and_unknown_rule(odd_docs, no_docs):
     assert section_tokens(no_docs, PATH).count() == 0
     with pytest.raises(ValueError):
         section_tokens(odd_docs, PATH, "middle")
+
+
+def test_long_runs_of_blanks_keep_the_ids():
+    encode = Encoder(PATH)
+    for text in ("a" + " " * 30_000 + "b", "a\n" + "\n \t" * 9_000 + "\nb", " " * 20_000, "x" + "　" * 11_000 + "1"):
+        assert encode(text) == encode.words.encode_ordinary(text)
+    assert sum(encode.lengths[encode("a" + " " * 2_000_000 + "b")]) == 2_000_002

@@ -29,3 +29,9 @@ def test_few_and_no_candidates(table):
     assert sorted(map(tuple, topk.top_k(two, two, 5).collect())) == [(0, 1, 1, 2097152), (1, 1, 0, 2097152)]
     assert topk.top_k(two.where("false"), two).count() == 0
     assert topk.top_k(two, two.where("false")).count() == 0
+
+
+def test_huge_components_do_not_overflow(table):
+    rows = topk.integer_vectors(table([(0, [3e38, 1.0]), (1, [3e38, 0.0]), (2, [-3e38, 0.0]), (3, [0.5, 0.5])], "vec_id long, embedding array<float>"))
+    got = [tuple(r) for r in topk.top_k(rows.where("vec_id = 0"), rows, 3).orderBy("rank").collect()]
+    assert [g[2] for g in got] == [1, 3, 2] and got[0][3] == 2 ** 63 - 1 and got[2][3] == -2 ** 63
