@@ -13,6 +13,7 @@ subjects than those learnt from can be as odd; they are told by the words that a
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -102,16 +103,19 @@ def learn_profiles(docs: DataFrame) -> Profiles:
     sample = usable.select("doc_id", "text", "lang").join(F.broadcast(chosen), ["doc_id", "lang"]).toPandas()
     languages = sorted(sample["lang"].unique())
     counts = np.zeros((FOLDS, SLOTS, len(languages)))
-    texts, holding = [], {}
+    texts, everyday = [], {}
     for i, language in enumerate(languages):
         own = sample.loc[sample["lang"] == language, "text"]
+        holding: Counter[str] = Counter()
         for k, text in enumerate(own):
-            for word in {*_WORD.findall(text.lower())}:
-                holding.setdefault(word, np.zeros(len(languages)))[i] += 1 / len(own)
+            holding.update({*_WORD.findall(text.lower())})
             slots = trigrams(text)
             if len(slots):
                 counts[k % FOLDS, :, i] += np.bincount(slots, minlength=SLOTS)
                 texts.append((k % FOLDS, slots))
+        for word, n in holding.items():
+            if n >= EVERYDAY_SHARE * len(own):
+                everyday.setdefault(word, np.zeros(len(languages)))[i] = 1.0
     total = counts.sum(axis=0)
     log_p = _log_shares(total)
     if not texts:
@@ -119,7 +123,6 @@ def learn_profiles(docs: DataFrame) -> Profiles:
     others = [_log_shares(total - fold).max(axis=1) for fold in counts]
     usual = float(np.median([others[fold][slots].mean() for fold, slots in texts]))
     odd = np.quantile([_oddity(others[fold], slots, usual) for fold, slots in texts], 0.999)
-    everyday = {word: (share >= EVERYDAY_SHARE).astype(float) for word, share in holding.items() if share.max() >= EVERYDAY_SHARE}
     return Profiles(languages, log_p, usual, ODDITY_MARGIN * float(odd), everyday)
 
 

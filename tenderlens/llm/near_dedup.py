@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tenderlens.llm.components import connected_components
 from tenderlens.llm.shingles import band_keys, mix, shingle_set, signature
-from tenderlens.llm.tables import settle
+from tenderlens.llm.tables import settle, with_ids
 
 SIMILARITY_PCT = 75
 HUBS = 2
@@ -95,7 +95,7 @@ def candidate_pairs(keyed: DataFrame, hubs: int = HUBS) -> DataFrame:
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``doc_id, shingles`` of the documents whose ids are ``wanted``."""
-    return settle(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    return settle(with_ids(docs.select("doc_id", "text"), wanted)
                   .mapInArrow(_sets, "doc_id long, shingles array<long>"))
 
 
@@ -110,8 +110,10 @@ def likely_pairs(pairs: DataFrame, sketched: DataFrame, similarity_pct: int = SI
 
 def confirmed_links(pairs: DataFrame, sets: DataFrame, similarity_pct: int = SIMILARITY_PCT) -> DataFrame:
     """The pairs whose full shingle sets reach the similarity."""
-    both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb")), "b"))
+    # Most texts meet one of few others, so those few sets are sent to the pairs that carry the rest.
+    pairs = settle(pairs)
+    a, b = (with_ids(sets, pairs.select(F.col(x).alias("doc_id"))).select(F.col("doc_id").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab")
+    both = pairs.join(b, "b").join(a, "a")
     shared = F.size(F.array_intersect("sa", "sb"))
     return (both.select("a", "b", shared.alias("i"), (F.size("sa") + F.size("sb") - shared).alias("u"))
             .where(F.col("i") * 100 >= F.col("u") * similarity_pct).select("a", "b"))
@@ -198,7 +200,7 @@ def near_duplicate_groups(docs: DataFrame, similarity_pct: int = SIMILARITY_PCT)
     distinct = settle(distinct.select("doc_id", "n_shingles", "bands", "bitmap"))
     buckets = distinct.select("doc_id", F.explode("bands").alias("bucket"))
     pairs = settle(likely_pairs(candidate_pairs(buckets), distinct, similarity_pct))
-    compared = shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()).dropDuplicates(["doc_id"])
+    compared = shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     placed = joined_groups(distinct.select("doc_id", F.col("doc_id").alias("component")), pairs, compared, similarity_pct)
     left = settle(unsettled(buckets, placed))
     if not left.isEmpty():

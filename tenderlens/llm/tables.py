@@ -21,6 +21,12 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def with_ids(rows: DataFrame, wanted: DataFrame, broadcast_rows: int = 500_000) -> DataFrame:
+    """The ``rows`` whose ``doc_id`` is among the ``wanted``; few ids are sent to the rows, which then need no shuffle."""
+    wanted = settle(wanted.select("doc_id").distinct())
+    return rows.join(F.broadcast(wanted) if wanted.count() <= broadcast_rows else wanted, "doc_id", "left_semi")
+
+
 def without_ids(docs: DataFrame, rejected: DataFrame, broadcast_rows: int = 500_000) -> DataFrame:
     """``docs`` less the rows whose ``doc_id`` is among the ``rejected``; NULL ids stay.
 
