@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from tenderlens.llm.components import connected_components
 from tenderlens.llm.near_dedup import candidate_pairs, likely_pairs, near_duplicate_groups, parity_bitmap
@@ -68,9 +69,10 @@ def test_odd_rows(odd_docs, no_docs):
     assert near_duplicate_groups(no_docs).count() == 0
 
 
-def test_components_of_a_long_chain_and_a_hub(table):
+@pytest.mark.parametrize("links_per_task", [10, 1000])
+def test_components_of_a_long_chain_and_a_hub(table, links_per_task):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (500, 500), (None, 3)]
-    got = {r["node"]: r["component"] for r in connected_components(table(links, "a long, b long")).collect()}
+    got = {r["node"]: r["component"] for r in connected_components(table(links, "a long, b long"), links_per_task).collect()}
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 160)} | {500: 500}
 
 
