@@ -94,15 +94,23 @@ class ServedTables(PublishedTables):
         return super().read(name)
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace a published table and return it as read back from its files."""
+        """Replace a published table and return it as read back from its files.
+
+        The table counts as missing while it is being replaced, so a stopped write leaves nothing that is taken for valid.
+        """
+        self.unmark([name])
         df.write.mode("overwrite").parquet(f"{self.published_dir}/{name}")
         self.mark([name])
         return self.refresh(name)
 
-    def mark(self, names: Iterable[str]) -> None:
+    def unmark(self, names: Iterable[str]) -> None:
+        """Note that tables are being replaced or rest on replaced ones, so that they are built again when next asked for."""
+        self.mark(names, "none")
+
+    def mark(self, names: Iterable[str], built_from: str | None = None) -> None:
         """Note that tables were built from the present input."""
         for name in names:
-            state = self.spark.createDataFrame([(self.state,)], "value string").coalesce(1)
+            state = self.spark.createDataFrame([(built_from or self.state,)], "value string").coalesce(1)
             state.write.mode("overwrite").text(f"{self.published_dir}/inputs/{name}")
 
     def _built_from(self, name: str) -> str | None:

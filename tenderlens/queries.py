@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tenderlens.operators import quality
 from tenderlens.plans import analysis as A
-from tenderlens.plans import builds, jobs, reviews
+from tenderlens.plans import builds, jobs, notice_links, reviews
 from tenderlens.plans.served import RECIPES, tables_for
 from tenderlens.session import publish_dir
 from tenderlens.sources import raw as raw_io
@@ -481,6 +481,11 @@ def residual_duplicate_awards(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reviews.residual_duplicate_awards(tables_for(spark, sf_dir))
 
 
+def recover_notice_links(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every award's notice by tender id, else by buyer and title, and the risk score with it."""
+    return notice_links.recover_notice_links(tables_for(spark, sf_dir))
+
+
 # ---------------------------------------------------------------------------
 # Builds and maintenance.
 
@@ -491,6 +496,7 @@ def _build(spark: SparkSession, sf_dir: str, make: Callable[[str], DataFrame], n
     t = tables_for(spark, sf_dir)
     for name in needs:
         t.read(name)
+    t.unmark(names)
     result = make(t.published_dir)
     t.mark(names)
     return result
@@ -555,6 +561,8 @@ def remap_org_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     # Every result is complete before the first of the tables it reads is replaced.
     new = {name: df.checkpoint() for name, df in new.items()}
     report = new.pop("report")
+    # Summaries follow the new ids when they are next asked for.
+    t.unmark(name for name in RECIPES if name.startswith("sum_") or name == "dq_report")
     for name, df in new.items():
         t.publish(name, df)
     t.publish(builds.SERVING_AWARDS, RECIPES[builds.SERVING_AWARDS](t))

@@ -175,3 +175,17 @@ def test_csv_export_keeps_the_text(spark, tmp_path):
     texts = ["  Sundarvan  ", "two\nlines", 'a "quoted", word']
     back = builds.export_csv(spark.createDataFrame([(t,) for t in texts], "t string"), str(tmp_path / "csv"))
     assert sorted(r[0] for r in back.collect()) == sorted(texts)
+
+
+def test_a_stopped_write_leaves_every_query_working(spark, tmp_path):
+    folder = write_tables(spark, str(tmp_path))
+    before = rows(queries.sum_org(spark, folder), "org_id", "n_awards")
+    t = tables_for(spark, folder)
+    broken = spark.range(3).withColumn("title", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        t.publish("fact_award", broken)
+    assert queries.build_award_facts(spark, folder).count() == len(AWARDS) - 1
+    assert queries.backfill_portal_ids(spark, folder).count() > 0
+    queries.remap_org_ids(spark, folder)
+    assert tables_for(spark, folder)._built_from("sum_org") == "none"
+    assert rows(queries.sum_org(spark, folder), "org_id", "n_awards") == before
