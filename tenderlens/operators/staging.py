@@ -83,11 +83,12 @@ def stage_awards(listing: DataFrame, detail: DataFrame) -> DataFrame:
     return type_award_rows(s)
 
 
-def type_award_rows(s: DataFrame) -> DataFrame:
+def type_award_rows(s: DataFrame, *also: Column) -> DataFrame:
     """Typed award staging columns from listing columns joined to parsed detail ``j``.
 
     ``s`` carries the listing columns, the parsed JSON struct ``j``,
     ``detail_scraped_at`` and ``detail_present`` (NULL without a detail row).
+    Columns of ``s`` named in ``also`` come last.
     """
     return s.select(
         F.col("internal_id"),
@@ -110,6 +111,7 @@ def type_award_rows(s: DataFrame) -> DataFrame:
         portal_timestamp("closing_date").alias("closing_at"),
         F.col("detail_scraped_at").alias("scraped_at"),
         F.col("detail_present").isNotNull().alias("has_detail"),
+        *also,
     )
 
 

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderlens.operators import hierarchy, model, quality, registry, staging, summaries
+from tenderlens.operators import hierarchy, model, quality, realign, registry, staging, summaries
 from tenderlens.plans.tables import PublishedTables
 from tenderlens.rules import DEFAULT_RULES
 from tenderlens.session import publish_dir
@@ -26,6 +26,7 @@ MODEL_VERSION = 2
 
 RECIPES: dict[str, Callable[[ServedTables], DataFrame]] = {
     "stg_award": lambda t: staging.stage_awards(t.raw("award_listing"), t.raw("award_detail")),
+    "stg_award_realigned": lambda t: realign.stage_realigned_awards(t.raw("award_listing"), t.raw("award_detail")),
     "stg_tender": lambda t: staging.stage_notices(t.raw("notice_listing"), t.raw("notice_detail")),
     "dim_org": lambda t: model.build_dim_org(t.stg_award, t.stg_tender),
     "dim_vendor": lambda t: model.build_dim_vendor(t.stg_award),

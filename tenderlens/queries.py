@@ -486,6 +486,16 @@ def recover_notice_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     return notice_links.recover_notice_links(tables_for(spark, sf_dir))
 
 
+def repair_misaligned_awards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Award facts with the slid fields of misaligned scrapes back in place, so that winners, bids and values count."""
+    return jobs.repair_misaligned_awards(tables_for(spark, sf_dir))
+
+
+def cluster_vendor_names(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Vendors grouped by names that differ in a few letters, as likely spellings of one firm to review."""
+    return jobs.cluster_vendor_names(tables_for(spark, sf_dir))
+
+
 # ---------------------------------------------------------------------------
 # Builds and maintenance.
 
