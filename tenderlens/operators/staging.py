@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tenderlens import rules as R
 from tenderlens.functions.text import (
@@ -26,10 +27,24 @@ def _j(key: str) -> Column:
     return F.col("j").getField(key)
 
 
-def parsed_json(name: str, schema) -> Column:
-    """A JSON object with its declared keys; NULL for single-quoted text or text that goes on after the object."""
-    whole_object = F.rtrim(name, F.lit(" \t\r\n")).endswith("}")
-    return F.when(whole_object, F.from_json(name, schema, {"allowSingleQuotes": "false"}))
+# A bare number that is a field's value, after whole strings and whatever else precedes it.  It ends at the first nested value.
+BARE_NUMBER = (r'\G((?:\A\s*\{)?(?:[^"0-9{\[-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+               r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,}])")
+AT_END = "read_to_the_end"
+
+
+def parsed_json(name: str, schema: StructType) -> Column:
+    """A JSON object with its declared keys, all text, as written; numbers too keep their written form.
+
+    NULL or NULL fields for malformed or single-quoted text and for text that goes on after the object.
+    """
+    text = F.rtrim(name, F.lit(" \t\r\n"))
+    text = F.when(text.rlike(r'"\s*:\s*-?[0-9]'), F.regexp_replace(text, BARE_NUMBER, '$1"$2"')).otherwise(text)
+    # The parser stops at the end of the first object.  Where more than one brace closes, a last field shows if it got to the end.
+    marked = F.concat(F.left(text, F.length(text) - 1), F.lit(f', "{AT_END}": "yes"}}'))
+    reaches_end = text.endswith("}") & F.get_json_object(marked, f"$.{AT_END}").isNotNull()
+    whole_object = (F.instr(text, "}") == F.length(text)) | reaches_end
+    return F.when(whole_object, F.from_json(text, schema, {"allowSingleQuotes": "false"}))
 
 
 def parse_award_detail(detail: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from tenderlens.sources import raw as raw_io
 
 RAW_INPUTS = ("award_listing", "award_detail", "notice_listing", "notice_detail", "company_register")
 # Raise this when a rule changes, so that published tables are rebuilt.
-MODEL_VERSION = 2
+MODEL_VERSION = 3
 
 RECIPES: dict[str, Callable[[ServedTables], DataFrame]] = {
     "stg_award": lambda t: staging.stage_awards(t.raw("award_listing"), t.raw("award_detail")),
