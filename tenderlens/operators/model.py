@@ -158,6 +158,12 @@ def grade_values(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
             .withColumn("value_is_suspect", is_excluded_tier("value_quality")))
 
 
+def vendor_id_by_name(winner: str) -> Column:
+    """The vendor that a winner's name key stands for; NULL for names without a key."""
+    key = vendor_name_key(winner)
+    return F.when(F.col(winner).isNotNull() & (key != ""), md5_id(key))
+
+
 FACT_AWARD_COLUMNS = (
     "internal_id", "tender_id", "ref_no", "portal_id", "portal_id_kind", "source_url", "portal_type",
     "org_id", "vendor_id", "title", "description", "tender_type", "misaligned_scrape",
@@ -189,9 +195,7 @@ def build_fact_award(stg_award: DataFrame, dim_vendor: DataFrame, *, vendor_link
         facts = left_join_present_key(facts, dim_vendor.select(F.col("name_raw"), "vendor_id"),
                                       F.col("winner_name_raw"), "name_raw", "internal_id")
     elif vendor_link == "normalized":
-        key = vendor_name_key("winner_name_raw")
-        facts = facts.withColumn("vendor_id", F.when(F.col("winner_name_raw").isNotNull() & (key != ""),
-                                                     md5_id(key)))
+        facts = facts.withColumn("vendor_id", vendor_id_by_name("winner_name_raw"))
     else:
         raise ValueError(f"vendor_link must be 'raw' or 'normalized', not {vendor_link!r}")
     return facts.select(*FACT_AWARD_COLUMNS)

@@ -149,6 +149,11 @@ def _hierarchy_summaries(t: Tables, state_award: DataFrame,
     }
 
 
+def summary_recipes(t: Tables, state_award: DataFrame, central_award: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """Every summary table over one set of facts, each as a function that plans it."""
+    return {**_summary_tables(t), **_hierarchy_summaries(t, state_award, central_award)}
+
+
 def summary_build(spark: SparkSession, published_dir: str) -> DataFrame:
     """The nine precomputed summaries, from the core build's published tables."""
     p = Publisher(spark, published_dir)
@@ -219,8 +224,7 @@ def derived_build(spark: SparkSession, raw_dir: str, published_dir: str, *,
         "central_award": lambda: hierarchy.map_central_units(listing),
         "vendor_cin": lambda: _crosswalk(t.dim_vendor, spark, register),
     })
-    p.write_together({**_summary_tables(t), **_hierarchy_summaries(t, maps["state_award"], maps["central_award"]),
-                      "dq_report": lambda: _dq(t)})
+    p.write_together({**summary_recipes(t, maps["state_award"], maps["central_award"]), "dq_report": lambda: _dq(t)})
     return p.counts(DERIVED_TABLES)
 
 
@@ -240,8 +244,7 @@ def rebuild_all_tables(spark: SparkSession, raw_dir: str, out_dir: str, *, regis
                      "central_award": lambda: hierarchy.map_central_units(listing)},
         extra_third=lambda d: {"vendor_cin": lambda: _crosswalk(d["dim_vendor"], spark, register)})
     t = p.tables
-    p.write_together({**_summary_tables(t), **_hierarchy_summaries(t, done["state_award"], done["central_award"]),
-                      "dq_report": lambda: _dq(t)})
+    p.write_together({**summary_recipes(t, done["state_award"], done["central_award"]), "dq_report": lambda: _dq(t)})
     return p.counts(ALL_TABLES)
 
 

@@ -39,7 +39,7 @@ def buyer_vendor_repeat_wins(t: ServedTables) -> DataFrame:
     Wins are put in order within each month of a buyer.  Only a month's first and last run can go on
     in another month, so only these are joined across months, and no task orders all of a buyer's wins.
     """
-    facts = model.build_fact_award(t.stg_award, t.dim_vendor, vendor_link="normalized", rules=t.rules)
+    facts = t.fact_award.withColumn("vendor_id", model.vendor_id_by_name("winner_name_raw"))
     tender = F.when(_named(), F.col("tender_id")).otherwise(F.concat(F.lit(" "), F.col("internal_id").cast("string")))
     wins = (facts.where("org_id is not null and vendor_id is not null and closing_at is not null")
             .groupBy("org_id", "vendor_id", tender.alias("tender")).agg(F.min(F.struct("closing_at", "internal_id")).alias("at"))

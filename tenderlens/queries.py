@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tenderlens.operators import quality
 from tenderlens.plans import analysis as A
-from tenderlens.plans import builds, jobs, notice_links, reviews
+from tenderlens.plans import builds, forecasts, jobs, notice_links, prices, reviews, tender_records
 from tenderlens.plans.served import RECIPES, tables_for
 from tenderlens.session import publish_dir
 from tenderlens.sources import raw as raw_io
@@ -496,6 +496,26 @@ def cluster_vendor_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jobs.cluster_vendor_names(tables_for(spark, sf_dir))
 
 
+def compare_award_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each award's value beside the median that other buyers paid for equally described work."""
+    return prices.compare_award_prices(tables_for(spark, sf_dir))
+
+
+def tender_change_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each tender's versions across scrapes: deadline, deposit, fee and status, and from when to when they held."""
+    return tender_records.tender_change_history(tables_for(spark, sf_dir))
+
+
+def publish_tender_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One nested record per tender with its notices and awards, written as JSON lines."""
+    return tender_records.publish_tender_records(tables_for(spark, sf_dir), publish_dir(spark, sf_dir) + "/exports/tender_records")
+
+
+def forecast_single_bids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each tender's chance of drawing a single bid, learned from other tenders."""
+    return forecasts.forecast_single_bids(tables_for(spark, sf_dir))
+
+
 # ---------------------------------------------------------------------------
 # Builds and maintenance.
 
