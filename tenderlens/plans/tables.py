@@ -216,7 +216,8 @@ class PublishedTables(Tables):
     """Tables read from a folder written by a build, one Parquet folder per table.
 
     Each table is listed and its schema read once; later accesses reuse the
-    same DataFrame.
+    same DataFrame until the table is replaced.  What is derived from a table is
+    planned anew each time, so that it never refers to files that were replaced.
     """
 
     def __init__(self, spark: SparkSession, published_dir: str):
@@ -234,7 +235,12 @@ class PublishedTables(Tables):
                 self._read[name] = df
         return df
 
-    @cached_property
+    @property
+    def notices(self) -> DataFrame:
+        """One representative notice per non-blank tender id."""
+        return model.collapse_notices(self.fact_tender)
+
+    @property
     def awards(self) -> DataFrame:
         """Award facts with flags: the published serving table when a build wrote it, else a join."""
         try:
@@ -262,7 +268,7 @@ SUMMARY_TABLES = ("sum_year", "sum_month", "sum_vendor", "sum_org", "sum_flag",
                   "sum_central_unit")
 
 
-def _published_or_computed(name: str) -> cached_property:
+def _published_or_computed(name: str) -> property:
     """A summary read from its published folder when a build wrote it, else computed from the facts."""
     compute = getattr(Tables, name).func
 
@@ -274,11 +280,7 @@ def _published_or_computed(name: str) -> cached_property:
                 raise
             return compute(self)
 
-    get.__name__ = name
-    get.__doc__ = f"The published ``{name}`` table, or the same summary computed from the published facts."
-    prop = cached_property(get)
-    prop.__set_name__(PublishedTables, name)
-    return prop
+    return property(get, doc=f"The published ``{name}`` table, or the same summary computed from the published facts.")
 
 
 for _name in SUMMARY_TABLES:

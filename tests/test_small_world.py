@@ -132,6 +132,12 @@ def test_maintenance_writes_its_tables(spark, world):
     assert spark.read.parquet(f"{t.published_dir}/dim_org").count() == 2
 
 
+def test_buyers_are_rekeyed_before_any_table_was_asked_for(spark, tmp_path):
+    folder = write_tables(spark, str(tmp_path))
+    assert dict(map(tuple, queries.remap_org_ids(spark, folder).collect()))["orgs_after"] == 2
+    assert rows(queries.flag_and_score_awards(spark, folder), "internal_id", "f_short_window")[0] == (1, True)
+
+
 def test_tables_follow_their_input_and_outlive_the_session(spark, tmp_path):
     folder = write_tables(spark, str(tmp_path))
     assert queries.dedupe_award_scrapes(spark, folder).count() == 4
