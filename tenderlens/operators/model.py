@@ -49,6 +49,14 @@ def left_join_present_key(left: DataFrame, right: DataFrame, left_key: Column,
     return out.drop("_jk_missing", "_jk")
 
 
+def join_by_id(awards: DataFrame, fields: DataFrame, how: str = "inner") -> DataFrame:
+    """Whole awards with a few more fields of each, joined by award id without sorting the awards.
+
+    The few fields are hashed in memory, so however many awards a task gets, none of them spill to disk.
+    """
+    return awards.join(fields.hint("shuffle_hash"), "internal_id", how)
+
+
 # ---------------------------------------------------------------------------
 # Keys.
 
@@ -151,6 +159,17 @@ def dedupe_awards(stg_award: DataFrame) -> DataFrame:
     return stg_award.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
+def kept_scrapes(stg_award: DataFrame) -> DataFrame:
+    """Ids and winner names of the awards that :func:`dedupe_awards` keeps.
+
+    Only these fields and a digest of the copy key are sorted and shuffled, not whole awards.
+    """
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*COPY_KEY)), 256))
+    w = Window.partitionBy("_copy_key").orderBy(*scrape_preference())
+    return (stg_award.select("internal_id", "has_detail", "scraped_at", "winner_name_raw", digest.alias("_copy_key"))
+            .withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select("internal_id", "winner_name_raw"))
+
+
 def grade_values(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add contract_value_inr, value_quality and value_is_suspect from contract_value_raw."""
     return (df.withColumn("contract_value_inr", money("contract_value_raw"))
@@ -182,22 +201,25 @@ def build_fact_award(stg_award: DataFrame, dim_vendor: DataFrame, *, vendor_link
     With ``vendor_link="raw"`` an award links to the vendor whose kept spelling
     equals its winner name exactly, so other spellings stay unlinked; with
     ``"normalized"`` it links by the aggressive name key instead.
+
+    Copies and vendors are settled on a few fields of each award; whole awards are
+    shuffled once, to meet the result.
     """
-    kept = dedupe_awards(stg_award)
+    kept = kept_scrapes(stg_award)
+    if vendor_link == "raw":
+        links = left_join_present_key(kept, dim_vendor.select(F.col("name_raw"), "vendor_id"),
+                                      F.col("winner_name_raw"), "name_raw", "internal_id")
+    elif vendor_link == "normalized":
+        links = kept.withColumn("vendor_id", vendor_id_by_name("winner_name_raw"))
+    else:
+        raise ValueError(f"vendor_link must be 'raw' or 'normalized', not {vendor_link!r}")
     ttype, misaligned = award_tender_type("tender_type_raw")
     norm = canonical_org_name("org_name_raw")
-    facts = grade_values(with_portal_ids(kept), rules).withColumns({
+    facts = grade_values(with_portal_ids(join_by_id(stg_award, links.select("internal_id", "vendor_id"))), rules).withColumns({
         "tender_type": ttype,
         "misaligned_scrape": misaligned,
         "org_id": F.when(F.col("org_name_raw").isNotNull(), md5_id(norm)),
     })
-    if vendor_link == "raw":
-        facts = left_join_present_key(facts, dim_vendor.select(F.col("name_raw"), "vendor_id"),
-                                      F.col("winner_name_raw"), "name_raw", "internal_id")
-    elif vendor_link == "normalized":
-        facts = facts.withColumn("vendor_id", vendor_id_by_name("winner_name_raw"))
-    else:
-        raise ValueError(f"vendor_link must be 'raw' or 'normalized', not {vendor_link!r}")
     return facts.select(*FACT_AWARD_COLUMNS)
 
 

@@ -46,6 +46,19 @@ def test_dedupe_uses_partial_group_limit(spark, small):
     assert "WindowGroupLimit" in text
 
 
+def test_facts_settle_copies_on_few_fields(spark, small):
+    from tenderlens.operators import model
+    from tenderlens.plans.served import tables_for
+
+    t = tables_for(spark, small)
+    facts = model.build_fact_award(t.stg_award, t.dim_vendor)
+    lines = optimized_text(facts).splitlines()
+    picked = next(i for i, line in enumerate(lines) if "WindowGroupLimit" in line)
+    assert "description" not in lines[picked + 1]
+    # Whole awards meet the result in a hash join, which needs no sort of them.
+    assert "ShuffledHashJoin" in plan_text(facts)
+
+
 def test_portal_filter_reaches_the_scan(spark, small):
     from tenderlens.operators import hierarchy
     from tenderlens.sources import raw
