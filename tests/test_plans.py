@@ -59,6 +59,12 @@ def test_facts_settle_copies_on_few_fields(spark, small):
     assert "ShuffledHashJoin" in plan_text(facts)
 
 
+def test_repaired_awards_meet_their_values_by_id(spark, small):
+    text = plan_text(queries.repair_misaligned_awards(spark, small))
+    # Lost values, copies and vendors, and the mark of repaired awards each reach whole awards without a sort of them.
+    assert text.split("Initial Plan")[0].count("ShuffledHashJoin") >= 3
+
+
 def test_portal_filter_reaches_the_scan(spark, small):
     from tenderlens.operators import hierarchy
     from tenderlens.sources import raw
