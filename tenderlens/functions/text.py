@@ -19,9 +19,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The space separators and the line ends, all that can stand where a trim has something to do.
+EDGE_CHARACTERS = "\u0020\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u202f\u205f\u3000\n\r\u0085\u2028\u2029"
+
+
+def _tidy_edges(c: Column) -> Column:
+    """True for text that has nothing to trim; far cheaper than the pattern that trims."""
+    return c == F.trim(c, F.lit(EDGE_CHARACTERS))
+
+
 def trim_spaces(c: Column | str) -> Column:
     """Remove leading and trailing Unicode space separators (not only U+0020)."""
-    return F.regexp_replace(_col(c), R.EDGE_SPACES, "")
+    c = _col(c)
+    return F.when(_tidy_edges(c), c).otherwise(F.regexp_replace(c, R.EDGE_SPACES, ""))
 
 
 def blank_to_null(c: Column | str) -> Column:
@@ -30,24 +40,33 @@ def blank_to_null(c: Column | str) -> Column:
     return F.when(c != "", c)
 
 
+def _tidy_blanks(c: Column) -> Column:
+    """True for text, not empty, whose blanks are single spaces between words."""
+    tidy = (c != "") & _tidy_edges(c)
+    for blank in ("  ", "\t", "\n", "\r", "\f"):
+        tidy &= ~c.contains(blank)
+    return tidy
+
+
 def clean_text(c: Column | str) -> Column:
     """Scraped free text made readable.
 
     Mangled ampersand entities become one space, runs of ASCII whitespace
     become one space, edge spaces go and an empty result is NULL.  Other
-    entities, letter case and non-Latin letters are kept.
+    entities, letter case and non-Latin letters are kept.  Most text needs none
+    of this and passes without a pattern being tried on it.
     """
-    s = F.coalesce(_col(c), F.lit(""))
-    s = F.regexp_replace(s, R.AMP_DEBRIS, " ")
-    s = F.regexp_replace(s, R.WHITESPACE_RUN, " ")
-    return blank_to_null(trim_spaces(s))
+    c = _col(c)
+    s = F.regexp_replace(c, R.AMP_DEBRIS, " ")
+    s = F.regexp_replace(F.regexp_replace(s, R.WHITESPACE_RUN, " "), R.EDGE_SPACES, "")
+    return F.when(_tidy_blanks(c) & ~(c.contains("&") & c.contains("amp")), c).otherwise(F.nullif(s, F.lit("")))
 
 
 def clean_unit(c: Column | str) -> Column:
     """Like :func:`clean_text` but keeps entities: used for buying-unit names."""
-    s = F.coalesce(_col(c), F.lit(""))
-    s = F.regexp_replace(s, R.WHITESPACE_RUN, " ")
-    return blank_to_null(trim_spaces(s))
+    c = _col(c)
+    s = F.regexp_replace(F.regexp_replace(c, R.WHITESPACE_RUN, " "), R.EDGE_SPACES, "")
+    return F.when(_tidy_blanks(c), c).otherwise(F.nullif(s, F.lit("")))
 
 
 def repair_url(c: Column | str) -> Column:
@@ -57,20 +76,19 @@ def repair_url(c: Column | str) -> Column:
 
 def money(c: Column | str) -> Column:
     """Money text as DECIMAL(18,2): keep digits and dots, round half up, NULL when unreadable."""
-    digits = F.regexp_replace(F.coalesce(_col(c), F.lit("")), r"[^0-9.]", "")
-    return digits.try_cast("decimal(18,2)")
+    # A cast that fails is slow, so text without digits never gets there.
+    return F.nullif(F.regexp_replace(_col(c), r"[^0-9.]+", ""), F.lit("")).try_cast("decimal(18,2)")
 
 
 def money_intpart(c: Column | str) -> Column:
     """Digits-and-dots form of money text, up to its first dot."""
-    digits = F.regexp_replace(F.coalesce(_col(c), F.lit("")), r"[^0-9.]", "")
+    digits = F.regexp_replace(F.coalesce(_col(c), F.lit("")), r"[^0-9.]+", "")
     return F.split_part(digits, F.lit("."), F.lit(1))
 
 
 def whole(c: Column | str) -> Column:
     """Count text as INT: keep digits only; empty or too large gives NULL."""
-    digits = F.regexp_replace(F.coalesce(_col(c), F.lit("")), r"[^0-9]", "")
-    return digits.try_cast("int")
+    return F.nullif(F.regexp_replace(_col(c), r"[^0-9]+", ""), F.lit("")).try_cast("int")
 
 
 # Listing date format of the portals, such as "05-Mar-2021 03:30 PM".
@@ -81,10 +99,13 @@ def portal_timestamp(c: Column | str) -> Column:
     """Portal date text as TIMESTAMP_NTZ; any other form or an impossible date gives NULL.
 
     The text is read as UTC and its seconds are added to the start of 1970, so the wall-clock time
-    stays as written whatever the session's time zone is.
+    stays as written whatever the session's time zone is.  Only text that ends as AM or PM do is
+    tried, since a failed attempt is slow.
     """
-    parsed = F.try_to_timestamp(F.concat(trim_spaces(_col(c)), F.lit(" +0000")), F.lit(PORTAL_TIMESTAMP_FORMAT))
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds(parsed))
+    text = trim_spaces(c)
+    text = F.when(text.endswith("M") | text.endswith("m"), F.concat(text, F.lit(" +0000")))
+    seconds = F.unix_seconds(F.try_to_timestamp(text, F.lit(PORTAL_TIMESTAMP_FORMAT)))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + seconds * F.expr("interval '1' second")
 
 
 def replace_whole_value(c: Column, mapping: Mapping[str, str]) -> Column:

@@ -297,3 +297,12 @@ def test_json_detail_parse_is_null_safe(spark):
     rows = {r["internal_id"]: r for r in staging.stage_awards(listing, detail).collect()}
     assert rows[1]["has_detail"] is True and rows[1]["contract_value_raw"] is None
     assert rows[2]["has_detail"] is False and rows[2]["scraped_at"] is None
+
+
+def test_tidy_text_passes_without_patterns(spark):
+    """Cheap checks come first, so patterns run only on text that they would change."""
+    rows = spark.createDataFrame([("Road works",), (" a \t b ",), ("R &amp; D",), ("R & D",), ("",), (None,)], "t string")
+    cleaned = rows.select(clean_text("t").alias("t"))
+    plan = str(cleaned._jdf.queryExecution().analyzed()).lower()
+    assert 0 < plan.find("contains(") < plan.find("regexp_replace(")
+    assert [r.t for r in cleaned.collect()] == ["Road works", "a b", "R D", "R & D", None, None]
