@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,21 +79,28 @@ def residual_duplicate_awards(t: ServedTables) -> DataFrame:
 
     A missing fact differs from nothing.  Awards with equal facts form a class; each class is matched
     with every way of leaving out facts of the others, so no pairs within a tender are compared.
+    Tenders whose awards all have equal facts need no such match.
     """
     name = vendor_name_key("winner_name_raw")
     rows = t.fact_award.where(_named() & F.col("org_id").isNotNull()).select(
         "internal_id", "org_id", "tender_id", "title", F.when(name != "", name).otherwise(F.col("winner_name_raw")).alias("winner"),
         *REPEAT_FACTS[1:], F.when(~F.col("value_is_suspect"), F.col("contract_value_inr")).alias("repeated_value"))
 
-    def key(*left_out: str) -> Column:
-        return F.sha2(F.to_json(F.struct("org_id", "tender_id", "title", *[f for f in REPEAT_FACTS if f not in left_out])), 256)
-
-    rows = rows.withColumn("key", key())
-    classes = rows.groupBy("key", "org_id", "tender_id", "title", *REPEAT_FACTS).agg(F.min("internal_id").alias("first_id"))
-    subsets = [[f for i, f in enumerate(REPEAT_FACTS) if n >> i & 1] for n in range(1, 1 << len(REPEAT_FACTS))]
-    partial = classes.select("key", "first_id", F.explode(F.array_distinct(F.array(*[key(*s) for s in subsets]))).alias("covers"))
-    partial = partial.where("covers <> key")
-    whole = classes.join(partial.select(F.col("covers").alias("key")), "key", "left_anti").select("key", "first_id")
+    def key(facts: Iterable[str]) -> Column:
+        return F.unhex(F.sha2(F.to_json(F.struct("org_id", "tender_id", "title", *facts)), 256))
+
+    rows = rows.select("internal_id", "repeated_value", key(()).alias("tender"), key(REPEAT_FACTS).alias("key"),
+                       "org_id", "tender_id", "title", *REPEAT_FACTS)
+    firsts = rows.groupBy("key").agg(F.min("internal_id").alias("first_id"))
+    # Only where the awards of a tender differ can one class cover another.
+    facts = F.xxhash64("key")
+    mixed = rows.groupBy("tender").agg(F.min(facts).alias("low"), F.max(facts).alias("high")).where("low < high")
+    subsets = [[f for i, f in enumerate(REPEAT_FACTS) if not n >> i & 1] for n in range(1, 1 << len(REPEAT_FACTS))]
+    partial = (rows.join(mixed.select("tender"), "tender", "left_semi")
+               .select("key", "internal_id", F.explode(F.array_distinct(F.array(*[key(s) for s in subsets]))).alias("covers"))
+               .where("covers <> key").groupBy("key", "covers").agg(F.min("internal_id").alias("first_id")))
+    whole = firsts.join(partial.select(F.col("covers").alias("key")), "key", "left_anti")
     kept = whole.unionByName(partial.join(whole.select("key"), "key", "left_semi").select(F.col("covers").alias("key"), "first_id"))
     best = kept.groupBy("key").agg(F.min("first_id").alias("repeats_id"))
-    return rows.join(best, "key").where("internal_id <> repeats_id").select("internal_id", "repeats_id", "repeated_value")
+    return (rows.select("internal_id", "repeated_value", "key").join(best, "key").where("internal_id <> repeats_id")
+            .select("internal_id", "repeats_id", "repeated_value"))
