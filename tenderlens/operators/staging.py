@@ -40,16 +40,14 @@ def parsed_json(name: str, schema: StructType) -> Column:
 
     NULL or NULL fields for malformed or single-quoted text and for text that goes on after the object.
     """
-    def parsed(text: Column) -> Column:
-        return F.from_json(text, schema, {"allowSingleQuotes": "false"})
-
     text = F.rtrim(name, F.lit(" \t\r\n"))
     text = F.when(text.rlike(r'"\s*:\s*-?[0-9]'), F.regexp_replace(text, BARE_NUMBER, '$1"$2"')).otherwise(text)
     # The parser stops at the end of the first object.  Where more than one brace closes, a last field shows if it got to the end.
     marked = F.concat(F.left(text, F.length(text) - 1), F.lit(f', "{AT_END}": "yes"}}'))
     reaches_end = text.endswith("}") & F.get_json_object(marked, f"$.{AT_END}").isNotNull()
     whole_object = (F.instr(text, "}") == F.length(text)) | reaches_end
-    return F.when(F.col(name).rlike(PLAIN_OBJECT), parsed(F.col(name))).when(whole_object, parsed(text))
+    readable = F.when(F.col(name).rlike(PLAIN_OBJECT), F.col(name)).when(whole_object, text)
+    return F.from_json(readable, schema, {"allowSingleQuotes": "false"})
 
 
 def parse_award_detail(detail: DataFrame) -> DataFrame:
