@@ -33,7 +33,8 @@ RECIPES: dict[str, Callable[[ServedTables], DataFrame]] = {
     "fact_tender": lambda t: model.build_fact_tender(t.stg_tender),
     "fact_award": lambda t: model.build_fact_award(t.stg_award, t.dim_vendor, vendor_link=t.vendor_link, rules=t.rules),
     "award_flags": lambda t: model.attach_flags(t.fact_award, t.notices, null_safe=False, rules=t.rules),
-    "flag_award": lambda t: t.awards.select(*model.FLAG_AWARD_COLUMNS),
+    # From the few fields of each award that flags need, not from whole awards with their flags.
+    "flag_award": lambda t: model.flag_awards(t.fact_award, t.notices, null_safe=False, rules=t.rules),
     "state_award": lambda t: hierarchy.map_state_units(t.raw("award_listing"), t.raw("award_detail")),
     "central_award": lambda t: hierarchy.map_central_units(t.raw("award_listing")),
     "company_register": lambda t: raw_io.ingest_company_register(t.raw("company_register")),

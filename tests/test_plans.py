@@ -59,6 +59,14 @@ def test_facts_settle_copies_on_few_fields(spark, small):
     assert "ShuffledHashJoin" in plan_text(facts)
 
 
+def test_flags_come_from_few_fields_of_each_award(spark, small):
+    from tenderlens.plans.served import RECIPES, tables_for
+
+    text = plan_text(RECIPES["flag_award"](tables_for(spark, small)))
+    assert "award_flags" not in text and "fact_award" in text
+    assert "description" not in text
+
+
 def test_repaired_awards_meet_their_values_by_id(spark, small):
     text = plan_text(queries.repair_misaligned_awards(spark, small))
     # Lost values, copies and vendors, and the mark of repaired awards each reach whole awards without a sort of them.
