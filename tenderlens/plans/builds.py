@@ -162,23 +162,27 @@ def summary_build(spark: SparkSession, published_dir: str) -> DataFrame:
 
 
 def state_hierarchy_build(spark: SparkSession, raw_dir: str, published_dir: str) -> DataFrame:
-    """State map from the raw scrapes, and the state and unit summaries over the published facts."""
+    """State map from the raw scrapes, and the state and unit summaries over the published facts and flags.
+
+    Both summaries read a few fields of each award, so they join facts and flags themselves; whole awards with flags are not needed.
+    """
     p = Publisher(spark, published_dir)
     t = p.tables
     state_award = p.write("state_award", hierarchy.map_state_units(raw_io.read_raw(spark, raw_dir, "award_listing"),
                                                                    raw_io.read_raw(spark, raw_dir, "award_detail")))
-    p.write_together({name: make for name, make in _hierarchy_summaries(t, state_award, None).items()
-                      if name.startswith("sum_state")})
+    p.write_together({"sum_state": lambda: summaries.sum_state(state_award, t.fact_award, t.flag_award),
+                      "sum_state_unit": lambda: summaries.sum_state_unit(state_award, t.fact_award, t.flag_award)})
     return p.counts(("state_award", "sum_state", "sum_state_unit"), "m", "v")
 
 
 def central_hierarchy_build(spark: SparkSession, raw_dir: str, published_dir: str) -> DataFrame:
-    """Central sub-unit map from the raw listing, and the body and sub-unit summaries."""
+    """Central sub-unit map from the raw listing, and the body and sub-unit summaries over published facts and flags."""
     p = Publisher(spark, published_dir)
     t = p.tables
     central = p.write("central_award", hierarchy.map_central_units(raw_io.read_raw(spark, raw_dir, "award_listing")))
-    p.write_together({name: make for name, make in _hierarchy_summaries(t, None, central).items()
-                      if name.startswith("sum_central")})
+    p.write_together({
+        "sum_central": lambda: summaries.sum_central(t.fact_award, t.dim_org, t.flag_award, central),
+        "sum_central_unit": lambda: summaries.sum_central_unit(t.fact_award, t.dim_org, t.flag_award, central)})
     return p.counts(("central_award", "sum_central", "sum_central_unit"), "m", "v")
 
 

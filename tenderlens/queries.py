@@ -548,13 +548,13 @@ def summary_build(spark: SparkSession, sf_dir: str) -> DataFrame:
 def state_hierarchy_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the state map and its two summaries; row counts."""
     return _build(spark, sf_dir, lambda out: builds.state_hierarchy_build(spark, sf_dir, out),
-                  ("state_award", "sum_state", "sum_state_unit"), CORE)
+                  ("state_award", "sum_state", "sum_state_unit"), ("fact_award", "flag_award"))
 
 
 def central_hierarchy_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the central sub-unit map and its two summaries; row counts."""
     return _build(spark, sf_dir, lambda out: builds.central_hierarchy_build(spark, sf_dir, out),
-                  ("central_award", "sum_central", "sum_central_unit"), CORE)
+                  ("central_award", "sum_central", "sum_central_unit"), ("fact_award", "flag_award", "dim_org"))
 
 
 def register_crosswalk_build(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+from compare import diff
 from pyspark.sql import functions as F
 
+from tenderlens import queries
 from tenderlens.plans import analysis, builds
 from tenderlens.plans.tables import BuiltTables, PublishedTables
 from tenderlens.sources import raw
@@ -119,3 +121,18 @@ def test_published_summaries_are_read_not_recomputed(spark, scratch):
     plan = served._jdf.queryExecution().executedPlan().toString()
     assert "/sum_org" in plan and "award_flags" not in plan
     assert _content(served) == _content(computed)
+
+
+def test_state_summaries_need_no_whole_awards_with_flags(spark, scratch):
+    from tenderlens.operators import summaries
+    from tenderlens.plans.served import tables_for
+
+    folder = os.path.join(scratch, "raw")
+    os.symlink(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), folder)
+    queries.state_hierarchy_build(spark, folder).collect()
+    t = tables_for(spark, folder)
+    assert not os.path.exists(f"{t.published_dir}/award_flags")
+    for name in ("sum_state", "sum_state_unit"):
+        want = getattr(summaries, name)(t.state_award, t.awards)
+        problem = diff(spark.read.parquet(f"{t.published_dir}/{name}").collect(), want.collect())
+        assert problem is None, problem
